@@ -16,12 +16,16 @@ from lotline.plans.common import dealer_records, raw_listings
 from lotline.schemas import STORED_DEALERS
 from lotline.sources import append_table, work_dir
 
-CURRENT_ORDER = [("snapshot_date", "desc"), ("fetched_at", "desc"), ("title", "asc")]
+# Latest snapshot, latest fetch, smallest title; rows still tied (a retried fetch that differs)
+# prefer a readable score, then the smallest score text, so the choice never depends on order.
+TIE_BREAK = [("no_score", "asc"), ("score_text", "asc")]
+CURRENT_ORDER = [("snapshot_date", "desc"), ("fetched_at", "desc"), ("title", "asc"), *TIE_BREAK]
 DEALER_COLUMNS = ["title", "score", "amenities", "dealer_type", "distance_mi", "snapshot_date"]
 
 
 def with_score(records: DataFrame) -> DataFrame:
-    return records.withColumn("score", score_to_double("score_text"))
+    score = score_to_double("score_text")
+    return records.withColumns({"score": score, "no_score": score.isNull()})
 
 
 def current_dealers(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -40,7 +44,7 @@ def dealer_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_week = pick_first(
         with_score(dealer_records(spark, tables_dir)),
         ["link", "snapshot_date"],
-        [("fetched_at", "desc"), ("title", "asc")],
+        [("fetched_at", "desc"), ("title", "asc"), *TIE_BREAK],
         ["score"],
     ).where(F.col("score").isNotNull())
     prev = F.lag("score").over(Window.partitionBy("link").orderBy("snapshot_date"))

@@ -61,17 +61,19 @@ def ranked_page(df: DataFrame, order: list[Column], page: int, page_size: int) -
     return ranked.where(F.col("rank") > (page - 1) * page_size)
 
 
-NEWEST_FIRST = [F.col("listed_at").desc(), F.col("car_link").asc()]
+def newest_first() -> list[Column]:
+    """Newest listing time first, then link ascending (code point order)."""
+    return [F.col("listed_at").desc(), F.col("car_link").asc()]
 
 
 def newest_listings(spark: SparkSession, tables_dir: str, page: int = 1, page_size: int = 50) -> DataFrame:
     """All listings newest first (by listing time), one page."""
     states = pick_latest(sightings(spark, tables_dir), ["car_link"], ["fetched_at", "sighting_id"], ["listed_at"])
-    return ranked_page(states, NEWEST_FIRST, page, page_size).select("rank", "car_link", "listed_at")
+    return ranked_page(states, newest_first(), page, page_size).select("rank", "car_link", "listed_at")
 
 
 def listing_search_page(spark: SparkSession, tables_dir: str, zip_code: str = "98052") -> DataFrame:
     """The collection job's search: used dealership cars near the ZIP or shippable, newest 50."""
     s = sightings(spark, tables_dir).where(F.col("zip") == zip_code)
     found = search_states(s).where(search_match("used", ["dealership"], 10, True))
-    return ranked_page(found, NEWEST_FIRST, 1, 50).select("rank", "car_link", "car_name", "price_text", "listed_at")
+    return ranked_page(found, newest_first(), 1, 50).select("rank", "car_link", "car_name", "price_text", "listed_at")
