@@ -1,24 +1,211 @@
-"""Compare each record with the one before it in its listing's history.
+"""Compare each record with the one before it in its key's order, whatever the key's size.
 
-Used by the price-history reports. The previous record is found with ``lag`` over a window
-partitioned by the key and ordered by the given columns; the window needs each key's records in
-one task, which the history reports accept because they must visit every record in order.
+A ``lag`` window needs every row of a key in one task, so one listing holding a tenth of all
+records would become one task holding a tenth of the data. Here the rows are instead range
+partitioned on (key, order...), which splits a hot key across as many partitions as its size
+needs, and sorted within each partition. One pass per partition takes each row's predecessor
+with vectorised pandas and also emits the partition's last row. The first row of a partition
+gets its predecessor from the last row of the previous non-empty partition, looked up in a
+table with one row per partition (a size fixed by the partition count, so it is broadcast).
+The partitioned rows are checkpointed once, so both uses read the same materialised split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, IntegralType, LongType, StructField, StructType
+
+from lotline.sources.storage import work_dir
+
+
+def _pandas_dtype(field: StructField):
+    return "Int64" if isinstance(field.dataType, IntegralType) else "object"
+
+
+def _local_previous(
+    key: str, columns: list[str], fields: dict[str, StructField], prefix: str, out_names: list[str]
+):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        carry = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            prev_key = pdf[key].shift(1)
+            prev_vals = {c: pdf[c].shift(1).astype(_pandas_dtype(fields[c])) for c in columns}
+            first_in_part = pd.Series(False, index=pdf.index)
+            if carry is None:
+                first_in_part.iloc[0] = True
+            else:
+                prev_key.iloc[0] = carry[key]
+                for c in columns:
+                    prev_vals[c].iloc[0] = carry[c]
+            same = pdf[key].eq(prev_key) & ~first_in_part
+            out = pdf.copy()
+            out["has_prev"] = same
+            for c in columns:
+                out[f"{prefix}{c}"] = prev_vals[c].where(same, None)
+            out["_first"] = first_in_part
+            out["_marker"] = False
+            out["_part"] = part
+            out = out[out_names]
+            last = pdf.iloc[-1]
+            carry = {key: last[key], **{c: last[c] for c in columns}}
+            yield out
+        if carry is not None:
+            marker = {name: pd.Series([None], dtype="object") for name in out_names}
+            marker.update({key: [carry[key]], "_first": [False], "_marker": [True], "_part": [part]})
+            for c in columns:
+                marker[c] = pd.Series([carry[c]], dtype=_pandas_dtype(fields[c]))
+            yield pd.DataFrame(marker)[out_names]
+
+    return run
 
 
-def with_previous(df: DataFrame, key: str, order: list[str], columns: list[str], prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<c>`` for each column: its value on the key's previous row by ``order``.
+def with_previous(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    columns: list[str],
+    prefix: str = "prev_",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``has_prev`` and ``prev_<c>`` for each column: the value on the key's previous row
+    by ``order`` (which must be unique within a key). Rows keep their other columns."""
+    spark = df.sparkSession
+    work_dir(spark)
+    n = partitions or max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    fields = {f.name: f for f in df.schema.fields}
+    out_schema = StructType(
+        [*df.schema.fields, StructField("has_prev", BooleanType())]
+        + [StructField(f"{prefix}{c}", fields[c].dataType) for c in columns]
+        + [
+            StructField("_first", BooleanType()),
+            StructField("_marker", BooleanType()),
+            StructField("_part", IntegerType()),
+        ]
+    )
+    sort_cols = [key, *order]
+    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    run = _local_previous(key, columns, fields, prefix, out_schema.fieldNames())
+    local = ranged.mapInPandas(run, out_schema).checkpoint()
+    markers = local.where("_marker").select(
+        "_part", F.struct(F.col(key).alias("k"), *[F.col(c) for c in columns]).alias("m")
+    )
+    # One row per partition; ordering over the whole (tiny) table is intended.
+    bounds = markers.select("_part", F.lag("m").over(Window.orderBy("_part")).alias("pm"))
+    firsts = local.where(F.col("_first") & ~F.col("_marker")).join(F.broadcast(bounds), "_part", "left")
+    joined_same = F.col("pm").isNotNull() & F.col("pm.k").eqNullSafe(F.col(key))
+    fixed = firsts.withColumns(
+        {
+            "has_prev": joined_same,
+            **{f"{prefix}{c}": F.when(joined_same, F.col(f"pm.{c}")) for c in columns},
+        }
+    ).drop("pm")
+    rest = local.where(~F.col("_first") & ~F.col("_marker"))
+    return rest.unionByName(fixed).drop("_first", "_marker", "_part")
 
-    Also adds ``has_prev`` (false on the key's first row).
-    """
+
+def with_previous_window(df: DataFrame, key: str, order: list[str], columns: list[str], prefix: str = "prev_") -> DataFrame:
+    """The same result with a ``lag`` window: simple, for keys known to be small."""
     w = Window.partitionBy(key).orderBy(*order)
     prev = F.lag(F.struct(F.lit(True).alias("_present"), *[F.col(c) for c in columns])).over(w)
     out = df.withColumn("_prev", prev)
     return out.withColumns(
         {"has_prev": F.col("_prev").isNotNull(), **{f"{prefix}{c}": F.col(f"_prev.{c}") for c in columns}}
     ).drop("_prev")
+
+
+def _local_running_sum(key: str, col: str, out_col: str, out_names: list[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        first_key = None
+        seen_any = False
+        carry_key, carry_sum = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if not seen_any:
+                first_key = pdf[key].iloc[0]
+                seen_any = True
+            values = pdf[col].fillna(0).astype("int64")
+            group = (pdf[key] != pdf[key].shift(1)).cumsum()
+            sums = values.groupby(group).cumsum()
+            continues = pdf[key].eq(carry_key) & (group == 1)
+            sums = sums + continues.astype("int64") * carry_sum
+            out = pdf.copy()
+            out[out_col] = sums.astype("int64")
+            out["_head"] = pdf[key].eq(first_key)
+            out["_first_key"] = first_key
+            out["_marker"] = False
+            out["_part"] = part
+            carry_key, carry_sum = pdf[key].iloc[-1], int(sums.iloc[-1])
+            yield out[out_names]
+        if seen_any:
+            marker = {name: pd.Series([None], dtype="object") for name in out_names}
+            marker.update(
+                {
+                    key: [carry_key],
+                    out_col: pd.Series([carry_sum], dtype="int64"),
+                    "_head": [first_key == carry_key],
+                    "_marker": [True],
+                    "_part": [part],
+                    "_first_key": [first_key],
+                }
+            )
+            yield pd.DataFrame(marker)[out_names]
+
+    return run
+
+
+def running_sum(
+    df: DataFrame, key: str, order: list[str], col: str, out_col: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``out_col``: the sum of integer ``col`` over the key's rows up to and including this
+    one by ``order``. Range partitioned like ``with_previous``, so a hot key spans many tasks;
+    partition offsets come from a table with one row per partition."""
+    spark = df.sparkSession
+    work_dir(spark)
+    n = partitions or max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    key_type = df.schema[key].dataType
+    out_schema = StructType(
+        [*df.schema.fields, StructField(out_col, LongType())]
+        + [
+            StructField("_head", BooleanType()),
+            StructField("_marker", BooleanType()),
+            StructField("_part", IntegerType()),
+            StructField("_first_key", key_type),
+        ]
+    )
+    sort_cols = [key, *order]
+    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    run = _local_running_sum(key, col, out_col, out_schema.fieldNames())
+    local = ranged.mapInPandas(run, out_schema).checkpoint()
+    markers = local.where("_marker").select(
+        "_part", F.col(key).alias("last_key"), F.col(out_col).alias("last_sum"), F.col("_first_key").alias("first_key")
+    )
+    # Sum of the trailing run of each last key over the partitions before; tiny table.
+    by_key = Window.partitionBy("last_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    cum = markers.withColumn("cum", F.sum("last_sum").over(by_key))
+    before = Window.orderBy("_part")
+    bounds = cum.select(
+        "_part",
+        "first_key",
+        F.lag("last_key").over(before).alias("prev_key"),
+        F.lag("cum").over(before).alias("prev_cum"),
+    )
+    offset = F.when(F.col("prev_key").eqNullSafe(F.col("first_key")), F.col("prev_cum")).otherwise(F.lit(0))
+    bounds = bounds.select("_part", offset.cast("long").alias("_offset"))
+    heads = local.where(F.col("_head") & ~F.col("_marker")).join(F.broadcast(bounds), "_part", "left")
+    heads = heads.withColumn(out_col, F.col(out_col) + F.coalesce(F.col("_offset"), F.lit(0))).drop("_offset")
+    rest = local.where(~F.col("_head") & ~F.col("_marker"))
+    return rest.unionByName(heads).drop("_head", "_marker", "_part", "_first_key")
