@@ -57,23 +57,22 @@ def fill_with(df: DataFrame, fills: DataFrame, columns: list[str]) -> DataFrame:
     """Replace missing values of ``columns`` with the one-row ``fills`` of the same names.
 
     A fill is cast to the column's type, so an integer column truncates it toward zero. A NULL
-    fill leaves the value missing. The one-row side is broadcast: its size is fixed at one row.
+    fill leaves the value missing. Each fill is a scalar subquery over the one-row side; Spark
+    merges subqueries over the same plan, so the fills are computed in one job.
     """
     cols = [c for c in columns if c in df.columns and c in fills.columns]
     if not cols:
         return df
-    renamed = fills.select(*[F.col(c).alias(f"_fill_{c}") for c in cols])
-    joined = df.crossJoin(F.broadcast(renamed))
     out = []
     for name in df.columns:
         if name in cols:
             dtype = df.schema[name].dataType
-            fill = F.col(f"_fill_{name}").cast(dtype)
+            fill = fills.select(name).scalar().cast(dtype)
             value = F.nanvl(F.col(name), F.lit(None).cast(dtype)) if _is_floating(df, name) else F.col(name)
             out.append(F.coalesce(value, fill).alias(name))
         else:
             out.append(F.col(name))
-    return joined.select(*out)
+    return df.select(*out)
 
 
 def fillna_median(df: DataFrame, include: list[str] | set[str]) -> DataFrame:

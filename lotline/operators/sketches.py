@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.sources.storage import work_dir
+
 
 def _summary(column: str, counters: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -41,14 +43,13 @@ def _summary(column: str, counters: int):
 def heavy_hitters(df: DataFrame, column: str, share: float, counters: int = 2_000) -> DataFrame:
     """Keys of ``column`` (string) estimated to hold at least ``share`` of the non-NULL rows.
 
-    Returns (``column``, estimate). Rows with a NULL key are skipped.
+    Returns (``column``, estimate). Rows with a NULL key are skipped. The partition summaries
+    (at most ``counters`` + 1 rows each) are checkpointed, so the one pass over the data feeds
+    both the row total and the per-key sums.
     """
+    work_dir(df.sparkSession)
     keyed = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
-    partial = keyed.mapInPandas(_summary(column, counters), "key string, count long, rows long")
-    total = partial.agg(F.sum("rows").alias("total"))
+    partial = keyed.mapInPandas(_summary(column, counters), "key string, count long, rows long").checkpoint()
+    total = partial.select(F.sum("rows")).scalar()
     sums = partial.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("estimate"))
-    return (
-        sums.crossJoin(F.broadcast(total))
-        .where(F.col("estimate") >= F.col("total") * F.lit(share))
-        .select(F.col("key").alias(column), "estimate")
-    )
+    return sums.where(F.col("estimate") >= total * F.lit(share)).select(F.col("key").alias(column), "estimate")

@@ -55,11 +55,10 @@ def link_lifecycle(s: DataFrame) -> DataFrame:
     per_link = typed.groupBy("car_link").agg(
         state, F.max("fetched_at").alias("last_seen"), F.min("listed_at").alias("listed_at")
     )
-    end = s.agg(F.max("fetched_at").alias("end"))
-    cutoff = F.col("end") - F.expr(f"INTERVAL {ENDED_AFTER_DAYS} DAYS")
+    end = s.agg(F.max("fetched_at")).scalar()
+    cutoff = end - F.expr(f"INTERVAL {ENDED_AFTER_DAYS} DAYS")
     return (
-        per_link.crossJoin(F.broadcast(end))
-        .withColumn("ended", F.col("last_seen") < cutoff)
+        per_link.withColumn("ended", F.col("last_seen") < cutoff)
         .withColumn("market_days", seconds_between("listed_at", "last_seen") / F.lit(DAY_SECONDS))
         .select(
             "car_link",
@@ -127,7 +126,7 @@ def weekly_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = with_prices(sightings(spark, tables_dir)).withColumn("week", week_start("fetched_at"))
     last_valid = F.max(F.when(is_valid(), F.struct("fetched_at", "sighting_id", "price"))).alias("lv")
     link_weeks = s.groupBy("car_link", "week").agg(last_valid)
-    final_week = s.agg(F.max("week").alias("final_week"))
+    final_week = s.agg(F.max("week")).scalar()
     per_week = link_weeks.groupBy("week").agg(
         F.count("*").alias("active"),
         F.percentile(F.col("lv.price"), F.lit(0.5)).alias("median_price"),
@@ -135,8 +134,7 @@ def weekly_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     span = link_weeks.groupBy("car_link").agg(F.min("week").alias("first"), F.max("week").alias("last"))
     new = span.groupBy(F.col("first").alias("week")).agg(F.count("*").alias("new"))
     ended = (
-        span.crossJoin(F.broadcast(final_week))
-        .where(F.col("last") < F.col("final_week"))
+        span.where(F.col("last") < final_week)
         .groupBy(F.col("last").alias("week"))
         .agg(F.count("*").alias("ended"))
     )

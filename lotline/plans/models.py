@@ -90,15 +90,15 @@ def fill_prices(raw: DataFrame, fit_rows: DataFrame | None = None) -> tuple[Data
     ).withColumn("log_price", F.log(F.col("price").cast("double")))
     model = gbt_pipeline(["brand"], ["year", "mileage"], "log_price").fit(train)
     median = column_medians(fit_rows if fit_rows is not None else raw, ["price"]).select(
-        F.col("price").cast("bigint").alias("median_price")
-    )
+        F.col("price").cast("bigint")
+    ).scalar()
     scored = model.transform(feats.where(F.col("price").isNull() & _has_features())).select(
         "car_link", F.greatest(F.round(F.exp("prediction")), F.lit(1.0)).cast("bigint").alias("estimate")
     )
-    joined = feats.join(scored, "car_link", "left").crossJoin(F.broadcast(median))
+    joined = feats.join(scored, "car_link", "left")
     filled = joined.select(
         *[c for c in raw.columns if c != "price"],
-        F.coalesce(F.col("price"), F.col("estimate"), F.col("median_price")).alias("price"),
+        F.coalesce(F.col("price"), F.col("estimate"), median).alias("price"),
         F.col("price").isNull().alias("filled"),
     )
     return filled.select(*raw.columns, "filled"), model
