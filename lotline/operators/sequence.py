@@ -23,6 +23,11 @@ from pyspark.sql.types import BooleanType, IntegerType, IntegralType, LongType,
 from lotline.sources.storage import work_dir
 
 
+def _nullable(fields) -> list[StructField]:
+    """The fields as nullable: the per-partition boundary rows leave most columns empty."""
+    return [StructField(f.name, f.dataType, True, f.metadata) for f in fields]
+
+
 def _pandas_dtype(field: StructField):
     return "Int64" if isinstance(field.dataType, IntegralType) else "object"
 
@@ -84,7 +89,7 @@ def with_previous(
     )
     fields = {f.name: f for f in df.schema.fields}
     out_schema = StructType(
-        [*df.schema.fields, StructField("has_prev", BooleanType())]
+        [*_nullable(df.schema.fields), StructField("has_prev", BooleanType())]
         + [StructField(f"{prefix}{c}", fields[c].dataType) for c in columns]
         + [
             StructField("_first", BooleanType()),
@@ -178,7 +183,7 @@ def running_sum(
     )
     key_type = df.schema[key].dataType
     out_schema = StructType(
-        [*df.schema.fields, StructField(out_col, LongType())]
+        [*_nullable(df.schema.fields), StructField(out_col, LongType())]
         + [
             StructField("_head", BooleanType()),
             StructField("_marker", BooleanType()),

@@ -3,7 +3,9 @@
 Relisted vehicles: two current listings are the same car when their titles and sellers are
 equal up to case and spacing and their mileages differ by at most 500. On one (title, seller)
 group these links are chains along the mileage axis, so a component is a run of mileages with
-no gap over 500; one window sort per group finds the runs without comparing pairs.
+no gap over 500. The runs are found without comparing pairs: each listing's predecessor by
+mileage, then a running count of run starts, both over range partitions so that one seller
+repeating one title thousands of times is spread over many tasks.
 
 Seller names: two names of at least 8 code points are linked when their edit distance is at
 most 2. Two such names always share a string obtained from each by deleting at most two code
@@ -14,11 +16,12 @@ candidate is then checked with Spark's ``levenshtein``, and the components come
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions import norm_name
 from lotline.operators.graph import connected_components
+from lotline.operators.sequence import running_sum, with_previous
 from lotline.plans.common import PRIVATE_SELLER, dealer_records, sightings
 from lotline.operators.sightings import current_states
 
@@ -33,12 +36,12 @@ def relisted_vehicle_clusters(spark: SparkSession, tables_dir: str, max_gap: int
     keyed = states.where(F.col("mileage").isNotNull()).select(
         "car_link", norm_name("car_name").alias("t"), norm_name("dealer").alias("d"), "mileage"
     )
-    group = Window.partitionBy("t", "d").orderBy("mileage", "car_link")
-    gap = F.col("mileage") - F.lag("mileage").over(group)
-    starts = keyed.withColumn("_start", F.when(gap.isNull() | (gap > max_gap), 1).otherwise(0))
-    runs = starts.withColumn(
-        "run", F.sum("_start").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    keyed = keyed.withColumn("_g", F.to_json(F.struct("t", "d")))
+    order = ["mileage", "car_link"]
+    prev = with_previous(keyed, "_g", order, ["mileage"])
+    gap = F.col("mileage") - F.col("prev_mileage")
+    starts = prev.withColumn("_start", F.when(~F.col("has_prev") | (gap > max_gap), 1).otherwise(0))
+    runs = running_sum(starts.select("car_link", "t", "d", "_g", "mileage", "_start"), "_g", order, "_start", "run")
     sized = runs.groupBy("t", "d", "run").agg(
         F.min("car_link").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

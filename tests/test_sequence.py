@@ -50,3 +50,19 @@ def test_running_sum_matches_window(spark, seed, hot, parts):
     want = df.withColumn("total", F.sum("flag").over(w).cast("long"))
     pick = ["k", "t", "id", "flag", "total"]
     assert sorted(got.select(pick).collect()) == sorted(want.select(pick).collect())
+
+
+def test_non_nullable_inputs(spark):
+    from pyspark.sql import functions as F
+
+    from lotline.operators.sequence import running_sum
+
+    df = spark.createDataFrame(rows(9, 200), "k string, t timestamp_ntz, id long, price long, name string")
+    strict = df.where(F.col("price").isNotNull()).withColumn("flag", F.lit(1))
+    assert not strict.schema["flag"].nullable
+    got = running_sum(strict, "k", ["t", "id"], "flag", "n", partitions=8)
+    assert got.count() == strict.count()
+    prev = with_previous(strict, "k", ["t", "id"], ["price", "flag"], partitions=8)
+    want = with_previous_window(strict, "k", ["t", "id"], ["price", "flag"])
+    pick = ["k", "t", "id", "has_prev", "prev_price", "prev_flag"]
+    assert sorted(prev.select(pick).collect()) == sorted(want.select(pick).collect())
