@@ -26,9 +26,8 @@ def work_dir(spark: SparkSession, name: str | None = None) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="lotline-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lotline-"))
+        base = spark.sparkContext.getCheckpointDir()
     base = base.rstrip("/")
     return f"{base}/{name}" if name else base
 
