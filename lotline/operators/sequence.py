@@ -214,3 +214,130 @@ def running_sum(
     heads = heads.withColumn(out_col, F.col(out_col) + F.coalesce(F.col("_offset"), F.lit(0))).drop("_offset")
     rest = local.where(~F.col("_head") & ~F.col("_marker"))
     return rest.unionByName(heads).drop("_head", "_marker", "_part", "_first_key")
+
+
+def _same_values(a: pd.DataFrame, b: pd.DataFrame, columns: list[str]) -> pd.Series:
+    """Row-wise null-safe equality of ``columns`` between two aligned frames."""
+    same = pd.Series(True, index=a.index)
+    for c in columns:
+        eq = (a[c] == b[c]).fillna(False).astype(bool) | (a[c].isna() & b[c].isna())
+        same &= eq
+    return same
+
+
+def _local_runs(key: str, columns: list[str], fields: dict[str, StructField], out_names: list[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        tail = None
+        count = 0
+        first_key = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            for c in columns:
+                pdf[c] = pdf[c].astype(_pandas_dtype(fields[c]))
+            if tail is None:
+                first_key = pdf[key].iloc[0]
+                prev = pdf.shift(1)
+                new_key = pdf[key].ne(prev[key])
+                new_key.iloc[0] = True
+            else:
+                prev = pd.concat([tail, pdf], ignore_index=True).shift(1).iloc[1:].reset_index(drop=True)
+                new_key = pdf[key].ne(prev[key])
+            start = new_key | ~_same_values(pdf, prev, columns)
+            segment = new_key.cumsum()
+            num = start.astype("int64").groupby(segment).cumsum() + (segment == 0).astype("int64") * count
+            out = pdf.copy()
+            out["_num"] = num
+            out["_head"] = pdf[key].eq(first_key)
+            out["_first"] = False
+            if tail is None:
+                out.loc[0, "_first"] = True
+            out["_marker"] = False
+            out["_part"] = part
+            count = int(num.iloc[-1])
+            tail = pdf.iloc[[-1]].reset_index(drop=True)
+            yield out[start][out_names]
+        if tail is not None:
+            marker = tail.copy()
+            marker["_num"] = count
+            marker["_head"] = tail[key].iloc[0] == first_key
+            marker["_first"] = False
+            marker["_marker"] = True
+            marker["_part"] = part
+            yield marker[out_names]
+
+    return run
+
+
+def number_runs(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    columns: list[str],
+    out_col: str = "run",
+    partitions: int | None = None,
+) -> DataFrame:
+    """The first row of each run of equal ``columns`` (null-safe) per key by ``order``, with
+    ``out_col``: the run's number within its key, from 1.
+
+    One range-partitioned pass finds the run starts and numbers them within each task, so a
+    key with a very long history spans many tasks. A task cannot see the row before its first
+    one, so that row is taken as a start, and the number of runs of the task's last key is
+    kept. A table with one row per task then settles the boundaries: a first row equal to the
+    previous task's last row is dropped, and each task's leading key is offset by that key's
+    runs in the tasks before it.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    n = partitions or max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    fields = {f.name: f for f in df.schema.fields}
+    out_schema = StructType(
+        [*_nullable(df.schema.fields)]
+        + [
+            StructField("_num", LongType()),
+            StructField("_head", BooleanType()),
+            StructField("_first", BooleanType()),
+            StructField("_marker", BooleanType()),
+            StructField("_part", IntegerType()),
+        ]
+    )
+    sort_cols = [key, *order]
+    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    run = _local_runs(key, columns, fields, out_schema.fieldNames())
+    local = ranged.mapInPandas(run, out_schema).checkpoint()
+
+    values = F.struct(*[F.col(c) for c in columns])
+    lasts = local.where("_marker").select(
+        "_part", F.col(key).alias("last_key"), values.alias("lv"), F.col("_num").alias("last_num")
+    )
+    firsts = local.where("_first").select("_part", F.col(key).alias("first_key"), values.alias("fv"))
+    # One row per task; ordering over the whole (tiny) table is intended.
+    before = Window.orderBy("_part")
+    tasks = lasts.join(firsts, "_part")
+    continues = F.lag("last_key").over(before).eqNullSafe(F.col("first_key"))
+    for c in columns:
+        continues = continues & F.lag("lv").over(before)[c].eqNullSafe(F.col(f"fv.{c}"))
+    tasks = tasks.select(
+        "_part",
+        "first_key",
+        "last_key",
+        "last_num",
+        F.lag("last_key").over(before).eqNullSafe(F.col("first_key")).alias("same_key"),
+        F.coalesce(continues, F.lit(False)).cast("long").alias("_corr"),
+    )
+    own = F.col("last_num") - F.when(F.col("first_key") == F.col("last_key"), F.col("_corr")).otherwise(0)
+    by_key = Window.partitionBy("last_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    tasks = tasks.withColumn("cum", F.sum(own).over(by_key))
+    offset = F.when(F.col("same_key"), F.lag("cum").over(before)).otherwise(F.lit(0))
+    bounds = tasks.select("_part", "_corr", (offset - F.col("_corr")).alias("_shift"))
+
+    joined = local.where(~F.col("_marker")).join(F.broadcast(bounds), "_part")
+    kept = joined.where(~(F.col("_first") & (F.col("_corr") == 1)))
+    numbered = kept.withColumn(
+        out_col, F.col("_num") + F.when(F.col("_head"), F.col("_shift")).otherwise(F.lit(0))
+    )
+    return numbered.drop("_num", "_head", "_first", "_marker", "_part", "_corr", "_shift")

@@ -66,3 +66,71 @@ def test_non_nullable_inputs(spark):
     want = with_previous_window(strict, "k", ["t", "id"], ["price", "flag"])
     pick = ["k", "t", "id", "has_prev", "prev_price", "prev_flag"]
     assert sorted(prev.select(pick).collect()) == sorted(want.select(pick).collect())
+
+
+def runs_by_window(df, key, order, columns, out_col):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    marked = with_previous_window(df, key, order, columns)
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    starts = marked.withColumn("_s", (~F.col("has_prev") | ~same).cast("long"))
+    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return starts.withColumn(out_col, F.sum("_s").over(w)).where(F.col("_s") == 1)
+
+
+def run_rows(seed, hot, choices):
+    rnd = random.Random(seed)
+    out = []
+    for i in range(600):
+        key = f"hot{i % 2}" if i < hot else f"k{rnd.randint(0, 20)}"
+        price = None if rnd.random() < 0.15 else rnd.choice(choices)
+        name = None if rnd.random() < 0.1 else rnd.choice(["a", "a", "Citroën"])
+        out.append((key, T0 + dt.timedelta(minutes=rnd.randint(0, 50_000)), i, price, name))
+    return out
+
+
+@pytest.mark.parametrize(
+    "seed,hot,parts,choices",
+    [(11, 0, 4, [100, 200]), (12, 500, 8, [100]), (13, 599, 16, [100, 200, 300]), (14, 250, 1, [1, 2]),
+     (15, 600, 32, [7])],
+)
+def test_number_runs_matches_window(spark, seed, hot, parts, choices):
+    from lotline.operators.sequence import number_runs
+
+    df = spark.createDataFrame(run_rows(seed, hot, choices), "k string, t timestamp_ntz, id long, price long, name string")
+    got = number_runs(df, "k", ["t", "id"], ["price", "name"], "run", partitions=parts)
+    want = runs_by_window(df, "k", ["t", "id"], ["price", "name"], "run")
+    pick = ["k", "t", "id", "price", "name", "run"]
+    assert sorted(got.select(pick).collect()) == sorted(want.select(pick).collect())
+
+
+def test_number_runs_empty_and_single(spark):
+    from lotline.operators.sequence import number_runs
+
+    schema = "k string, t timestamp_ntz, id long, price long"
+    empty = spark.createDataFrame([], schema)
+    assert number_runs(empty, "k", ["t", "id"], ["price"], partitions=4).count() == 0
+    one = spark.createDataFrame([("a", T0, 1, None)], schema)
+    assert [tuple(r) for r in number_runs(one, "k", ["t", "id"], ["price"], partitions=4).collect()] == [
+        ("a", T0, 1, None, 1)
+    ]
+
+
+@pytest.mark.parametrize("seed,parts", [(21, 4), (22, 1)])
+def test_number_runs_across_batches(spark, seed, parts):
+    from lotline.operators.sequence import number_runs
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        df = spark.createDataFrame(run_rows(seed, 400, [100, 200]), "k string, t timestamp_ntz, id long, price long, name string")
+        got = number_runs(df, "k", ["t", "id"], ["price", "name"], "run", partitions=parts)
+        want = runs_by_window(df, "k", ["t", "id"], ["price", "name"], "run")
+        pick = ["k", "t", "id", "price", "name", "run"]
+        assert sorted(got.select(pick).collect()) == sorted(want.select(pick).collect())
+    finally:
+        spark.conf.set(key, old)
