@@ -33,17 +33,23 @@ def has_brand() -> Column:
 
 
 def states_with_features(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Current state of every listing plus brand, year and normalised seller name."""
+    """Current state of every listing plus brand, year and normalised seller name.
+
+    ``columns`` narrows the state to what a report reads, so the per-listing pick carries no
+    unused values through its shuffle; brand and year come with ``car_name``, the seller name
+    with ``dealer``.
+    """
     states = current_states(sightings(spark, tables_dir), columns)
-    return states.withColumns(
-        {
-            "brand": car_brand("car_name"),
-            "year": car_year("car_name"),
-            "name": norm_name("dealer"),
-        }
-    )
+    features = {}
+    if "car_name" in states.columns:
+        features.update({"brand": car_brand("car_name"), "year": car_year("car_name")})
+    if "dealer" in states.columns:
+        features["name"] = norm_name("dealer")
+    return states.withColumns(features)
 
 
-def priced_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+def priced_states(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """States with a usable brand and model year: the population of the price reports."""
-    return states_with_features(spark, tables_dir).where(has_brand() & F.col("year").isNotNull())
+    if columns is not None and "car_name" not in columns:
+        columns = ["car_name", *columns]
+    return states_with_features(spark, tables_dir, columns).where(has_brand() & F.col("year").isNotNull())

@@ -53,7 +53,7 @@ def price_vs_market(
     fair: float = 1.03,
 ) -> DataFrame:
     """Each listing's price against the median of its brand and model year, with a rating."""
-    states = priced_states(spark, tables_dir).select("car_link", "brand", "year", "price")
+    states = priced_states(spark, tables_dir, ["price"]).select("car_link", "brand", "year", "price")
     medians = states.groupBy("brand", "year").agg(F.percentile("price", F.lit(0.5)).alias("market_median"))
     joined = states.join(medians, ["brand", "year"])
     ratio = F.when(F.col("market_median") != 0, F.col("price") / F.col("market_median"))
@@ -69,7 +69,7 @@ def price_vs_market(
 
 def price_outliers(spark: SparkSession, tables_dir: str, min_group: int = 4, k: float = 1.5) -> DataFrame:
     """Listings priced beyond k interquartile ranges from their brand-and-year group."""
-    states = priced_states(spark, tables_dir).select("car_link", "brand", "year", "price")
+    states = priced_states(spark, tables_dir, ["price"]).select("car_link", "brand", "year", "price")
     quartiles = (
         states.groupBy("brand", "year")
         .agg(

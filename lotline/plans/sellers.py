@@ -22,7 +22,9 @@ def normalize_dealer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dealer_inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per seller: current listings, their median price and average mileage."""
-    states = states_with_features(spark, tables_dir).where(F.col("name") != PRIVATE_SELLER)
+    states = states_with_features(spark, tables_dir, ["dealer", "price", "mileage"]).where(
+        F.col("name") != PRIVATE_SELLER
+    )
     return states.groupBy("name").agg(
         F.count("*").alias("listings"),
         F.percentile("price", F.lit(0.5)).alias("median_price"),
@@ -32,7 +34,7 @@ def dealer_inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dealer_brand_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per seller and brand: current listings and the brand's share of the seller's listings."""
-    states = states_with_features(spark, tables_dir)
+    states = states_with_features(spark, tables_dir, ["car_name", "dealer"])
     branded = states.withColumn(
         "brand", F.when((F.col("brand").isNull()) | (F.col("brand") == ""), "unknown").otherwise(F.col("brand"))
     )
