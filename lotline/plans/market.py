@@ -32,7 +32,7 @@ def price_trend_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """p10, median and p90 of current asking prices per brand and model year (interpolated)."""
-    states = priced_states(spark, tables_dir)
+    states = priced_states(spark, tables_dir, ["price"])
     q = F.percentile("price", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)))
     agg = states.groupBy("brand", "year").agg(F.count("*").alias("listings"), q.alias("q"))
     return agg.select(
@@ -93,7 +93,7 @@ def price_outliers(spark: SparkSession, tables_dir: str, min_group: int = 4, k:
 
 def depreciation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median asking price by brand and vehicle age (year seen minus model year)."""
-    states = priced_states(spark, tables_dir)
+    states = priced_states(spark, tables_dir, ["price", "fetched_at"])
     aged = states.withColumn("age", (F.year("fetched_at") - F.col("year")).cast("int"))
     return aged.groupBy("brand", "age").agg(
         F.count("*").alias("listings"), F.percentile("price", F.lit(0.5)).alias("median_price")
@@ -102,7 +102,7 @@ def depreciation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mileage_band_prices(spark: SparkSession, tables_dir: str, band_miles: int = BAND_MILES) -> DataFrame:
     """Median asking price per brand and mileage band (mileage rounded down to the band)."""
-    states = states_with_features(spark, tables_dir).where(has_brand())
+    states = states_with_features(spark, tables_dir, ["car_name", "price", "mileage"]).where(has_brand())
     banded = states.withColumn(
         "band", (F.col("mileage") - F.pmod(F.col("mileage"), F.lit(band_miles))).cast("bigint")
     )
@@ -117,7 +117,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     ``percentile_approx`` keeps a mergeable quantile summary of about ``accuracy`` entries per
     group, whatever the group's size; each returned value is an actual price of the group.
     """
-    states = states_with_features(spark, tables_dir).where(has_brand())
+    states = states_with_features(spark, tables_dir, ["car_name", "price"]).where(has_brand())
     q = F.percentile_approx("price", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)), F.lit(accuracy))
     agg = states.groupBy("brand").agg(F.count("*").alias("listings"), q.alias("q"))
     return agg.select(

@@ -52,7 +52,7 @@ def save_model(model: PipelineModel, spark: SparkSession, name: str) -> str:
 
 def price_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current listings with brand, year, mileage, stock type and a plausible price."""
-    states = states_with_features(spark, tables_dir)
+    states = states_with_features(spark, tables_dir, ["car_name", "price", "mileage", "stock_type"])
     return states.where(
         has_brand() & F.col("year").isNotNull() & F.col("price").between(MIN_PRICE, MAX_PRICE)
     ).select("car_link", "price", "brand", "year", "mileage", "stock_type")
@@ -133,7 +133,9 @@ def sell_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing: its current price, brand, year, mileage, seller and time on market."""
     s = sightings(spark, tables_dir)
     life = link_lifecycle(s).select("car_link", "ended", "market_days")
-    states = states_with_features(spark, tables_dir).select("car_link", "price", "brand", "year", "mileage", "name")
+    states = states_with_features(spark, tables_dir, ["car_name", "dealer", "price", "mileage"]).select(
+        "car_link", "price", "brand", "year", "mileage", "name"
+    )
     seller_size = states.groupBy("name").agg(F.count("*").alias("seller_listings"))
     rows = states.join(life, "car_link").join(seller_size, "name", "left")
     # Trees split on a sentinel as well as on a value; vectors may not hold NULL or NaN.
