@@ -31,14 +31,14 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 def add_text_columns(
-    docs: DataFrame, text: str, columns: str, compute: Callable[[list[str | None]], list]
+    docs: DataFrame, text: str, columns: str, compute: Callable[[list[str | None]], list], keep_text: bool = False
 ) -> DataFrame:
-    """``docs`` without its ``text`` column and with the ``columns`` (DDL) that ``compute`` returns.
+    """``docs`` with the ``columns`` (DDL) that ``compute`` returns, and without ``text`` unless kept.
 
     ``compute`` gets a list of texts (None for null) and returns one list or array per column.
     """
     added = StructType.fromDDL(columns)
-    kept = docs.drop(text)
+    kept = docs if keep_text else docs.drop(text)
     schema = StructType(kept.schema.fields + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
