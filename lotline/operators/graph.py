@@ -1,11 +1,13 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every node starts labelled with itself; each round
-a node takes the least label among itself and its neighbours, then the label of its label.
-Labels only decrease, so the loop stops when a round changes nothing; pointer jumping makes the
-number of rounds grow with the logarithm of a component's diameter rather than the diameter.
+Every node starts labelled with itself. In each round a link whose ends differ offers the lower
+label to both ends and to the node that the higher label names, so whole trees join at once; then
+every node takes the label of its label. The number of rounds grows with the logarithm of a
+component's longest path. The loop ends when no link joins different labels: labels are ids of
+the same component and never rise, so they are then the component's least id.
+
 Each round's labels are checkpointed to the session's checkpoint folder, which cuts the lineage
-and lets a lost executor recompute from the last round instead of from the start.
+and lets the job go on from the last round when an executor is lost.
 """
 
 from __future__ import annotations
@@ -13,32 +15,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.sources.storage import work_dir
+from lotline.sources.storage import checkpointed
+
+
+def _follow(labels: DataFrame) -> DataFrame:
+    """Each node with the label of its label."""
+    upper = labels.select(F.col("id").alias("label"), F.col("label").alias("upper"))
+    return labels.join(upper, "label").select("id", F.col("upper").alias("label"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its component.
 
-    ``nodes``: column ``id``; ``edges``: columns ``src``, ``dst`` (either direction suffices).
-    Returns ``id``, ``component``.
+    ``nodes``: column ``id``; ``edges``: columns ``src``, ``dst``, both among the nodes (either
+    direction suffices). Returns ``id``, ``component``.
     """
-    spark = nodes.sparkSession
-    work_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        least = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        parents = least.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = least.join(parents, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("id", F.col("label").alias("component"))
+    links = checkpointed(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    labels = checkpointed(nodes.select("id").distinct().withColumn("label", F.col("id")))
+    while True:
+        at_src = labels.select(F.col("id").alias("src"), F.col("label").alias("a"))
+        at_dst = labels.select(F.col("id").alias("dst"), F.col("label").alias("b"))
+        open_links = links.join(at_src, "src").join(at_dst, "dst").where(F.col("a") != F.col("b"))
+        takers = F.explode(F.array("src", "dst", F.greatest("a", "b")))
+        offers = open_links.select(takers.alias("id"), F.least("a", "b").alias("label"))
+        offers = checkpointed(offers.groupBy("id").agg(F.min("label").alias("offer")))
+        if offers.isEmpty():
+            return labels.select("id", F.col("label").alias("component"))
+        lowered = labels.join(offers, "id", "left").select("id", F.least("label", "offer").alias("label"))
+        labels = checkpointed(_follow(_follow(checkpointed(lowered))))
