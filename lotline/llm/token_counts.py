@@ -19,23 +19,23 @@ as in its text. Counts of recent pieces are remembered.
 from __future__ import annotations
 
 import os
+import re
 from functools import cache
 
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.texts import add_text_columns
 from lotline.sources.tables import read_table
 
-CHUNK = 16_384
+CHUNK = 32_768
 OVERLAP = 512
 MARGIN = 64
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 #: Unicode white space, as tokenizers see it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = regex.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
 class TokenCounter:
@@ -46,48 +46,54 @@ class TokenCounter:
         self.known: dict[str, int] = {}
 
     def count_all(self, texts: list[str | None]) -> list[int]:
-        return [0 if not t else self.count_small(t) if len(t) <= self.chunk else self.count_huge(t) for t in texts]
-
-    def count_small(self, text: str) -> int:
-        pieces = PIECES.findall(text)
-        new = [piece for piece in set(pieces) if piece not in self.known]
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = list(set(pieces))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, map(len, encoded)))
-        return sum(map(self.known.__getitem__, pieces))
-
-    def word_starts(self, text: str, start: int, end: int) -> tuple[dict[int, int], int]:
-        """Offsets in ``text`` where a word begins -> tokens before it in this chunk; all tokens."""
-        encoded = self.tokenizer.encode(text[start:end], add_special_tokens=False)
-        starts, last = {}, None
-        for i, (word, (offset, _)) in enumerate(zip(encoded.word_ids, encoded.offsets)):
-            if word != last or word is None:
-                starts[start + offset] = i
+        """Token counts of several texts; null has none."""
+        pieces = [PIECES.findall(text) if text and len(text) <= self.chunk else () for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = list(set().union(*pieces).difference(self.known))
+        self.known.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        small = [sum(map(self.known.__getitem__, parts)) for parts in pieces]
+        return [self.count_huge(t) if t and len(t) > self.chunk else n for t, n in zip(texts, small)]
+
+    def encode(self, text: str, start: int, end: int):
+        return self.tokenizer.encode(text[start:end], add_special_tokens=False)
+
+    @staticmethod
+    def word_starts(encoded, start: int, low: int, high: int) -> dict[int, int]:
+        """Offsets from ``low`` to ``high`` where a word begins -> tokens of the chunk before it.
+
+        ``start`` is the chunk's own offset in the text.
+        """
+        token = encoded.char_to_token(low - start) or 0
+        starts, last = {}, encoded.token_to_word(token - 1) if token else None
+        while token < len(encoded) and (at := start + encoded.token_to_chars(token)[0]) <= high:
+            word = encoded.token_to_word(token)
+            if word != last:
+                starts[at] = token
             last = word
-        return starts, len(encoded)
+            token += 1
+        return starts
 
     def count_huge(self, text: str) -> int:
         total, size = 0, self.chunk
         start, end = 0, min(size, len(text))
-        starts, n = self.word_starts(text, start, end)
-        first = 0  # tokens of this chunk that earlier chunks have counted
+        here, first = self.encode(text, start, end), 0  # first: tokens of this chunk counted before
         while end < len(text):
             begin = max(start + 1, end - self.overlap)
-            following = min(begin + size, len(text))
-            others, m = self.word_starts(text, begin, following)
-            common = [at for at in others if begin < at <= end - MARGIN and starts.get(at, -1) > first]
+            following = min(begin + self.chunk, len(text))
+            there = self.encode(text, begin, following)
+            ours = self.word_starts(here, start, begin, end - MARGIN)
+            theirs = self.word_starts(there, begin, begin, end - MARGIN)
+            common = [at for at in theirs if at > begin and ours.get(at, -1) > first]
             if common:
                 at = max(common)
-                total += starts[at] - first
-                start, end, starts, n, first, size = begin, following, others, m, others[at], self.chunk
-            else:
+                total += ours[at] - first
+                start, end, here, first, size = begin, following, there, theirs[at], self.chunk
+            else:  # widen this chunk, so that the next overlap lies elsewhere
                 size *= 2
                 end = min(start + size, len(text))
-                starts, n = self.word_starts(text, start, end)
-        return total + n - first
+                here = self.encode(text, start, end)
+        return total + len(here) - first
 
 
 @cache
