@@ -28,10 +28,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.hashing import mix, word_hashes
+from lotline.llm.labels import held_out
 from lotline.llm.texts import add_text_columns, slices
 from lotline.sources.storage import checkpointed, unique_dir
 from lotline.sources.tables import read_table
@@ -244,11 +245,6 @@ def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
     return add_text_columns(docs, "text", columns, model.score)
 
 
-def held_out(divisor: int, remainder: int) -> Column:
-    """A fixed fold by the CRC-32 of the doc_id as text; rows without a doc_id are never held out."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor == remainder, F.lit(False))
-
-
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document of ``documents`` with a model of those outside the held-out fold."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", held_out(7, 2).alias("held_out"), "text")
