@@ -34,13 +34,15 @@ from pyspark.sql import functions as F
 from lotline.llm.hashing import mix, word_hashes
 from lotline.llm.labels import held_out
 from lotline.llm.texts import add_text_columns, slices
-from lotline.sources.storage import checkpointed, unique_dir
+from lotline.sources.storage import unique_dir
 from lotline.sources.tables import read_table
 
 #: Stand for the start of a text (context only) and its end (a token).
-START, END = np.uint64(1), np.uint64(2)
+START, END = np.uint64(1 << 16), np.uint64(2 << 16)
 #: Pairs that a task gathers before it counts them.
-BLOCK = 3_000_000
+BLOCK = 2_000_000
+#: Leading bytes of a word's hash that are kept: enough to tell billions of words apart.
+WORD_BYTES = 6
 
 #: What is summed for each word: its tokens, distinct predecessors, and distinct successors seen once,
 #: twice and more often.
@@ -50,12 +52,23 @@ WORD_SUMS = ["tokens", "types", "once", "twice", "more"]
 def token_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Previous and next token of every step through the texts, and the number of steps of each."""
     words, counts = word_hashes([(text or "").encode().lower() for text in texts])
+    words &= np.uint64(-1 << 8 * (8 - WORD_BYTES) & (1 << 64) - 1)
     ends = np.cumsum(counts)
     following = np.insert(words, ends, END)
     previous = np.insert(words, ends - counts, START)
     return previous, following, counts + 1
 
 
+def pack(words: np.ndarray) -> np.ndarray:
+    """The ``WORD_BYTES`` bytes of each word, as rows; ``unpack`` reads them back."""
+    return words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - WORD_BYTES :]
+
+
+def unpack(parts: pd.Series) -> np.ndarray:
+    packed = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, WORD_BYTES)
+    return np.pad(packed, ((0, 0), (8 - WORD_BYTES, 0))).view("<u8")[:, 0]
+
+
 def pair_keys(previous: np.ndarray, following: np.ndarray) -> np.ndarray:
     return mix(mix(previous) + following)
 
@@ -183,7 +196,7 @@ def train(texts: DataFrame) -> BigramModel:
         def counted() -> Iterator[pa.RecordBatch]:
             previous, following = map(np.concatenate, zip(*held))
             keys, one, sums = sum_by_key(pair_keys(previous, following), np.ones(len(previous), np.int64))
-            yield from map(_row, cut(keys, shards, previous[one], following[one], sums))
+            yield from map(_row, cut(keys, shards, pack(previous[one]), pack(following[one]), sums))
 
         for batch in batches:
             for part in slices(batch, "text"):
@@ -196,7 +209,7 @@ def train(texts: DataFrame) -> BigramModel:
             yield from counted()
 
     def merge_pairs(frame: pd.DataFrame) -> pd.DataFrame:
-        previous, following = (np.frombuffer(b"".join(frame[c]), np.uint64) for c in ("c0", "c1"))
+        previous, following = unpack(frame["c0"]), unpack(frame["c1"])
         counts = np.frombuffer(b"".join(frame["c2"]), np.int64)
         keys, one, sums = sum_by_key(pair_keys(previous, following), counts)
         shard = frame["shard"].iloc[0]
@@ -205,33 +218,31 @@ def train(texts: DataFrame) -> BigramModel:
         as_next = np.stack([sums, np.ones_like(sums), *[np.zeros_like(sums)] * 3], axis=1)
         as_previous = np.stack([np.zeros_like(sums)] * 2 + [sums == 1, sums == 2, sums > 2], axis=1)
         words, _, totals = sum_by_key(np.concatenate([following[one], previous[one]]), np.concatenate([as_next, as_previous]))
-        rows = pd.DataFrame(cut(words, shards, words, totals.astype(np.int64)))
+        rows = pd.DataFrame(cut(words, shards, pack(words), totals.astype(np.int64)))
         frequencies = np.bincount(np.minimum(sums, 5), minlength=6)[1:5].tolist()
         return rows.assign(frequencies=[frequencies] + [None] * (len(rows) - 1))
 
     def merge_words(frame: pd.DataFrame) -> pd.DataFrame:
-        words = np.frombuffer(b"".join(frame["c0"]), np.uint64)
-        words, _, sums = sum_by_key(words, np.frombuffer(b"".join(frame["c1"]), np.int64).reshape(-1, len(WORD_SUMS)))
+        words, _, sums = sum_by_key(unpack(frame["c0"]), np.frombuffer(b"".join(frame["c1"]), np.int64).reshape(-1, len(WORD_SUMS)))
         shard = frame["shard"].iloc[0]
         _write(folder, f"word-values-{shard}", sums)
         _write(folder, f"word-keys-{shard}", words)
+        pairs = np.sum([[0] * 4, *frame["frequencies"].dropna()], axis=0).tolist()
         frequencies = np.bincount(np.minimum(sums[:, 1], 5), minlength=6)[1:5].tolist()
-        totals = [int(sums[:, 0].sum()), int((sums[:, 0] > 0).sum()), int(sums[words == END, 0].sum()), int(sums[:, 1].sum())]
-        more = int((sums[:, 1] > 2).sum())
-        return pd.DataFrame({"totals": [[*totals, *frequencies, more]]})
+        totals = [sums[:, 0].sum(), (sums[:, 0] > 0).sum(), sums[words == END, 0].sum(), sums[:, 1].sum()]
+        return pd.DataFrame({"totals": [[*map(int, totals), *pairs, *frequencies, int((sums[:, 1] > 2).sum())]]})
 
     pairs = texts.select(F.col("text").cast("string")).mapInArrow(count, "shard int, c0 binary, c1 binary, c2 binary")
     merged = "shard int, c0 binary, c1 binary, frequencies array<bigint>"
-    words = checkpointed(pairs.groupBy("shard").applyInPandas(merge_pairs, merged))
-    seen = words.where("frequencies is not null").select("frequencies").collect()
+    words = pairs.groupBy("shard").applyInPandas(merge_pairs, merged)
     totals = words.groupBy("shard").applyInPandas(merge_words, "totals array<bigint>").collect()
-    n1, n2, n3, n4 = np.sum([row[0] for row in seen] or [[0] * 4], axis=0).tolist()
-    tokens, vocabulary, ended, types, *few, more = np.sum([row[0] for row in totals] or [[0] * 9], axis=0).tolist()
+    totals = np.sum([[0] * 13, *(row[0] for row in totals)], axis=0).tolist()
+    tokens, vocabulary, ended, types = totals[:4]
+    pair_cut, few, more = discounts(*totals[4:8]), totals[8:12], totals[12]
     word_cut = discounts(*few)
     spared = float(word_cut[1:] @ [few[0], few[1], more]) / types if types else 1.0
-    return BigramModel(
-        folder, shards, tokens, vocabulary, ended, types, tuple(discounts(n1, n2, n3, n4)), tuple(word_cut), spared / (vocabulary + 1)
-    )
+    new_word = spared / (vocabulary + 1)
+    return BigramModel(folder, shards, tokens, vocabulary, ended, types, tuple(pair_cut), tuple(word_cut), new_word)
 
 
 def _row(values: dict) -> pa.RecordBatch:
