@@ -40,7 +40,7 @@ from lotline.sources.tables import read_table
 #: Stand for the start of a text (context only) and its end (a token).
 START, END = np.uint64(1 << 16), np.uint64(2 << 16)
 #: Pairs that a task gathers before it counts them.
-BLOCK = 2_000_000
+BLOCK = 1_500_000
 #: Leading bytes of a word's hash that are kept: enough to tell billions of words apart.
 WORD_BYTES = 6
 
@@ -80,9 +80,10 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct sorted keys, the position of one row of each, and the sums of their values' rows."""
-    order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.diff(keys[order], prepend=keys[order][:1] + np.uint64(1)))
-    return keys[order][first], order[first], np.add.reduceat(values[order], first, axis=0) if len(keys) else values
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]]))
+    return keys[first], order[first], np.add.reduceat(values[order], first, axis=0) if len(keys) else values
 
 
 def cut(keys: np.ndarray, shards: int, *columns: np.ndarray) -> Iterator[dict]:
@@ -195,8 +196,9 @@ def train(texts: DataFrame) -> BigramModel:
 
         def counted() -> Iterator[pa.RecordBatch]:
             previous, following = map(np.concatenate, zip(*held))
-            keys, one, sums = sum_by_key(pair_keys(previous, following), np.ones(len(previous), np.int64))
-            yield from map(_row, cut(keys, shards, pack(previous[one]), pack(following[one]), sums))
+            held.clear()
+            keys, one, sums = sum_by_key(pair_keys(previous, following), np.ones(len(previous), np.int32))
+            yield from map(_row, cut(keys, shards, pack(previous[one]), pack(following[one]), sums.astype(np.int32)))
 
         for batch in batches:
             for part in slices(batch, "text"):
@@ -204,13 +206,13 @@ def train(texts: DataFrame) -> BigramModel:
                 size += len(held[-1][0])
                 if size >= BLOCK:
                     yield from counted()
-                    held, size = [], 0
+                    size = 0
         if size:
             yield from counted()
 
     def merge_pairs(frame: pd.DataFrame) -> pd.DataFrame:
         previous, following = unpack(frame["c0"]), unpack(frame["c1"])
-        counts = np.frombuffer(b"".join(frame["c2"]), np.int64)
+        counts = np.frombuffer(b"".join(frame["c2"]), np.int32).astype(np.int64)
         keys, one, sums = sum_by_key(pair_keys(previous, following), counts)
         shard = frame["shard"].iloc[0]
         _write(folder, f"pair-values-{shard}", sums[:, None].astype(np.min_scalar_type(int(sums.max()))))
