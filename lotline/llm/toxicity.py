@@ -40,9 +40,9 @@ LANDMARKS = 96
 #: Landmarks share less than this part of their subsequences.
 ALIKE = 0.4
 #: Labelled documents to learn from, at most.
-SAMPLE = 8_000
+SAMPLE = 5_000
 #: Clean sentences to learn from, at most.
-CLEAN_SENTENCES = 30_000
+CLEAN_SENTENCES = 20_000
 REMEMBERED = 500_000
 #: Subsequences are told apart by a code below this.
 CODES = 1 << 22
@@ -173,7 +173,9 @@ class ToxicityModel:
             (toxic if label else clean).update(fragments(words))
         telling = telling_fragments(toxic, clean, int(labels.sum()), int((labels == 0).sum()))
         if telling:
-            landmarks = self._landmarks(telling, sorted(word for word, n in clean.items() if n > 2))
+            common = sorted(word for word, n in clean.items() if n > 2)
+            toxic.clear(), clean.clear()
+            landmarks = self._landmarks(telling, common)
             self._fit_sentences(split, labels, set(telling[: 8 * LANDMARKS]), landmarks)
         if len(texts):
             features = np.array(self._features(split))
@@ -200,7 +202,7 @@ class ToxicityModel:
     def _fit_sentences(self, split: list[list[bytes]], labels: np.ndarray, telling: set[str], landmarks: list[str]) -> None:
         self.kernel = SubsequenceKernel(landmarks)
         values, vectors = np.linalg.eigh(self.kernel.similarities(landmarks).astype(float))
-        self.whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
+        self.whiten = (vectors / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
 
         sentences, toxic_doc, marked = [], [], []
         for words, label in zip(split, labels):
