@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.texts import add_text_columns
+from lotline.llm.texts import add_text_columns, pack, unpack
 from lotline.sources.storage import stored
 from lotline.sources.tables import read_table
 
@@ -215,8 +215,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, min_percent: int = 5, max_w
     of them is longer than ``max_words`` (no limit by default). It loses all its passages; if no word
     is left, the row goes. All other rows stay as they are, nulls included.
     """
-    packed = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    found = find_passages(packed, items, keep_text=True).withColumn("n_hit", F.expr(N_HIT))
+    found = find_passages(pack(docs), items, keep_text=True).withColumn("n_hit", F.expr(N_HIT))
     limit = contaminated(min_percent)
     if max_words is not None:
         limit = limit | F.exists("spans", lambda span: span["end"] - span["start"] > max_words)
@@ -230,7 +229,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, min_percent: int = 5, max_w
 
     left = found.where(F.col("spans").isNull() | (F.col("n_hit") < F.col("n_words")))
     cleaned = left.select("doc", "text", "spans").mapInArrow(clean, left.select("doc", "text").schema)
-    return cleaned.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    return unpack(cleaned, docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotline.llm.texts import pack, unpack
 from lotline.sources.storage import checkpointed
 from lotline.sources.tables import read_table
 
@@ -96,7 +97,7 @@ LEFT = """flatten(transform(sequence(0, size(ranges)), i ->
 
 
 def remove_passages(docs: DataFrame, min_words: int = 30, min_line_words: int = 50) -> DataFrame:
-    """One row per row of ``docs``: ``doc`` (the row), ``text`` without repeated passages,
+    """One row per row of ``docs``: ``doc`` (its other columns), ``text`` without repeated passages,
     ``removed_lines`` and ``removed_words``.
 
     A passage has at least two lines and ``min_words`` words, or one line of ``min_line_words``.
@@ -105,7 +106,7 @@ def remove_passages(docs: DataFrame, min_words: int = 30, min_line_words: int =
     document and are treated alike.
     """
     text_hash = F.xxhash64("text").alias("text_hash")
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", text_hash, "text")
+    rows = pack(docs, "doc_id").select("doc", "doc_id", text_hash, "text")
     texts = docs.where("text is not null").select("doc_id", text_hash, F.split("text", "\n").alias("split"))
     passages = repeated_passages(texts, min_words, min_line_words)
     joined = join_documents(rows, passages, "left").select("doc", "text", "ranges", "words")
@@ -121,8 +122,7 @@ def remove_passages(docs: DataFrame, min_words: int = 30, min_line_words: int =
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; all other columns stay as they are."""
-    cleaned = remove_passages(docs)
-    return cleaned.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    return unpack(remove_passages(docs), docs.columns)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.llm.texts import add_text_columns
-from lotline.sources.storage import checkpointed
+from lotline.llm.texts import add_text_columns, pack, unpack
+from lotline.sources.storage import checkpointed, stored
 from lotline.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -65,9 +65,9 @@ SHARES = {
 }
 
 
-def measure_documents(docs: DataFrame) -> DataFrame:
-    """Every column of ``docs`` but ``text``, followed by ``MEASURES``."""
-    return add_text_columns(docs, "text", MEASURES, lambda texts: list(zip(*map(measure, texts))))
+def measure_documents(docs: DataFrame, keep_text: bool = False) -> DataFrame:
+    """The columns of ``docs``, without ``text`` unless kept, followed by ``MEASURES``."""
+    return add_text_columns(docs, "text", MEASURES, lambda texts: list(zip(*map(measure, texts))), keep_text)
 
 
 def fences(measured: DataFrame, min_group: int) -> DataFrame:
@@ -93,6 +93,16 @@ def fences(measured: DataFrame, min_group: int) -> DataFrame:
     return groups.select("lang", "source", "pool").join(limits, "pool").drop("pool")
 
 
+def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
+    """``measured`` with its group's fences and the verdicts ``base_failed`` and ``kept``."""
+    limits = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    own_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    usual = functools.reduce(Column.__and__, [F.expr(f"{share} <= max_{name}") for name, share in SHARES.items()])
+    judged = measured.join(limits, own_group).drop("_lang", "_source")
+    return judged.withColumns({"base_failed": base_failed, "kept": ~base_failed & usual})
+
+
 def judge_documents(docs: DataFrame, min_group: int = 200) -> DataFrame:
     """``doc_id``, the measures, ``base_failed`` and ``kept`` for every row of ``docs``.
 
@@ -102,26 +112,24 @@ def judge_documents(docs: DataFrame, min_group: int = 200) -> DataFrame:
     form groups of their own, and an empty table gives no rows.
     """
     measured = checkpointed(measure_documents(docs.select("doc_id", "lang", "source", "text")))
-    limits = fences(measured, min_group).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[f"max_{name}" for name in SHARES]
-    )
-    own_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    usual = functools.reduce(Column.__and__, [F.expr(f"{share} <= max_{name}") for name, share in SHARES.items()])
-    return measured.join(limits, own_group).select(
-        "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        base_failed.alias("base_failed"),
-        (~base_failed & usual).alias("kept"),
+    return judge(measured, fences(measured, min_group)).select(
+        *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"],
         *[F.expr(share).alias(name) for name, share in SHARES.items()],
         *[f"max_{name}" for name in SHARES],
     )
 
 
+def keep_good_documents(docs: DataFrame, min_group: int = 200) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, as they are.
+
+    Texts are measured twice rather than shuffled to meet their verdicts.
+    """
+    measured = measure_documents(docs.select("lang", "source", "text"))
+    limits = stored(fences(measured, min_group), "fences")
+    again = measure_documents(pack(docs, "lang", "source"), keep_text=True)
+    return unpack(judge(again, limits).where("kept"), docs.columns)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document of the ``documents`` table."""
     return judge_documents(read_table(spark, tables_dir, "documents"))

@@ -65,13 +65,16 @@ def conversation_places(links: DataFrame) -> DataFrame:
     """
     steps = F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("bigint")
     places = links.select("message_id", F.coalesce("parent_id", "message_id").alias("up"), steps.alias("turn"))
-    places = checkpointed(places)
-    while True:
-        above = places.select(F.col("message_id").alias("up"), F.col("up").alias("further"), F.col("turn").alias("more"))
-        moved = checkpointed(places.join(above, "up"))
-        places = moved.select("message_id", F.col("further").alias("up"), (F.col("turn") + F.col("more")).alias("turn"))
-        if moved.where("more > 0").isEmpty():
-            return places.withColumnRenamed("up", "conversation_id")
+    known, open_places = places.where("turn = 0"), places.where("turn > 0")
+    while True:  # a place is open until it points to the first message
+        above = known.unionByName(open_places)
+        above = above.select(F.col("message_id").alias("up"), F.col("up").alias("further"), F.col("turn").alias("more"))
+        moved = checkpointed(open_places.join(above, "up"))
+        step = moved.select("message_id", F.col("further").alias("up"), (F.col("turn") + F.col("more")).alias("turn"), "more")
+        known = known.unionByName(step.where("more = 0").drop("more"))
+        open_places = step.where("more > 0").drop("more")
+        if open_places.isEmpty():
+            return known.withColumnRenamed("up", "conversation_id")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:

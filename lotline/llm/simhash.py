@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.texts import add_text_columns
+from lotline.llm.texts import add_text_columns, pack, unpack
 from lotline.operators.graph import connected_components
 from lotline.sources.storage import checkpointed
 from lotline.sources.tables import read_table
@@ -206,14 +206,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one row of each component: that with the least doc_id."""
-    packed = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")
     printed = checkpointed(with_fingerprints(docs.select("doc_id", "text"), shingle))
     keepers = near_components(printed, max_bits).where(F.col("fingerprint") == F.col("keeper"))
     keepers = keepers.select("component_id", F.col("fingerprint").alias("_keeper"))
-    kept = with_fingerprints(packed, shingle).join(
+    kept = with_fingerprints(pack(docs, "doc_id"), shingle, keep_text=True).join(
         keepers, (F.col("fingerprint") == F.col("_keeper")) & F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
-    return kept.dropDuplicates(["fingerprint", "doc_id"]).select("doc.*")
+    return kept.dropDuplicates(["fingerprint", "doc_id"]).transform(unpack, docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,20 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2 << 20
 
 
+def pack(docs: DataFrame, *beside: str) -> DataFrame:
+    """``text``, the columns ``beside``, and all others of ``docs`` as one column ``doc``.
+
+    Columns that an operator adds then can't clash with those of its input.
+    """
+    others = [name for name in docs.columns if name != "text"]
+    return docs.select(F.struct(*others).alias("doc"), "text", *beside)
+
+
+def unpack(packed: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that ``pack`` was given, in their order."""
+    return packed.select(*[F.col("text") if name == "text" else F.col("doc")[name].alias(name) for name in columns])
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part's ``column`` holds at most ``SLICE_BYTES``, one row at least."""
     start, held = 0, 0
