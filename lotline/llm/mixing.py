@@ -38,7 +38,7 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, epochs:
     ``share`` times all words in proportion, but no target exceeds ``epochs`` times its source's
     size; what is cut off is shared among the others in the same way. With sources sorted by
     limit / weight, the first ones are at their limit and the rest get one common rate per weight:
-    that of the first source whose limit the rate doesn't reach.
+    the highest of the rates that don't exceed the limit of the source they are computed for.
     """
     order = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(order) - 1) % len(weights) + 1)
@@ -50,7 +50,7 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, epochs:
     every = Window.partitionBy()
     left = share * F.sum("source_size").over(every) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     rated = limited.withColumn("rate", left / F.sum("weight").over(onwards))
-    rate = F.min(F.when(F.col("rate") <= F.col("reach"), F.struct("reach", "rate"))).over(every)["rate"]
+    rate = F.max(F.when(F.col("rate") <= F.col("reach"), F.col("rate"))).over(every)
     target = F.least("limit", F.coalesce(rate * F.col("weight"), F.col("limit")))
     return rated.select("source", "source_size", target.alias("target"))
 
