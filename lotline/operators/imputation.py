@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 
 def _is_floating(df: DataFrame, name: str) -> bool:
@@ -83,7 +83,3 @@ def fillna_median(df: DataFrame, include: list[str] | set[str]) -> DataFrame:
     if not cols:
         return df
     return fill_with(df, column_medians(df, cols), cols)
-
-
-def is_integral(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, IntegralType)

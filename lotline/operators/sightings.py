@@ -79,9 +79,3 @@ def current_states(sightings: DataFrame, columns: list[str] | None = None) -> Da
     cols = columns or STATE_COLUMNS
     cols = [c for c in cols if c != "car_link"]
     return pick_latest(valid, ["car_link"], ["fetched_at", "sighting_id"], cols)
-
-
-def latest_sightings(sightings: DataFrame, columns: list[str]) -> DataFrame:
-    """Each listing's latest record of any kind (greatest fetched_at, then sighting_id)."""
-    cols = [c for c in columns if c != "car_link"]
-    return pick_latest(sightings, ["car_link"], ["fetched_at", "sighting_id"], cols)

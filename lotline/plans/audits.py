@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions import seconds_between
-from lotline.operators.sightings import distinct_sightings, validation_errors, with_prices
+from lotline.operators.sightings import REASONS, distinct_sightings, validation_errors, with_prices
 from lotline.plans.common import sightings
 from lotline.sources import overwrite_table, work_dir
 
@@ -36,11 +36,15 @@ def labelled_records(s: DataFrame) -> DataFrame:
 def land_listing_records(
     spark: SparkSession, tables_dir: str, quarantine_path: str | None = None
 ) -> DataFrame:
-    """Typed, de-duplicated landed records, each labelled with its validation errors.
+    """Typed, de-duplicated landed records, each labelled with its missing values.
+
+    A number too large for the column is missing too.
 
     Rejected records (non-empty errors) are also written to the quarantine table.
     """
-    labelled = labelled_records(sightings(spark, tables_dir)).select(*LANDED_COLUMNS)
+    records = with_prices(distinct_sightings(sightings(spark, tables_dir)))
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REASONS]))
+    labelled = records.withColumn("errors", missing).select(*LANDED_COLUMNS)
     rejected = labelled.where(F.size("errors") > 0)
     overwrite_table(rejected, quarantine_path or work_dir(spark, "quarantine/listing_records"))
     return labelled

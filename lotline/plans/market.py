@@ -94,7 +94,7 @@ def price_outliers(spark: SparkSession, tables_dir: str, min_group: int = 4, k:
 def depreciation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median asking price by brand and vehicle age (year seen minus model year)."""
     states = priced_states(spark, tables_dir, ["price", "fetched_at"])
-    aged = states.withColumn("age", (F.year("fetched_at") - F.col("year")).cast("int"))
+    aged = states.withColumn("age", (F.year("fetched_at").cast("bigint") - F.col("year")).try_cast("int"))
     return aged.groupBy("brand", "age").agg(
         F.count("*").alias("listings"), F.percentile("price", F.lit(0.5)).alias("median_price")
     )

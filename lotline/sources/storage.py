@@ -60,7 +60,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
 
@@ -89,7 +89,7 @@ def write_new_version(df: DataFrame, root: str, partition_by: list[str] | None =
     versions = _versions(spark, root)
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{root.rstrip('/')}/v{nxt:06d}"
-    while _exists(spark, path):
+    while path_exists(spark, path):
         nxt += 1
         path = f"{root.rstrip('/')}/v{nxt:06d}"
     writer = df.write.mode("errorifexists")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lotline.functions.columns import ntz_micros
+from lotline.sources.storage import path_exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -47,11 +48,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All rows written by ``write_batch`` under ``root`` (empty when nothing was written)."""
-    try:
-        df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
-    except Exception:
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    return df
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
 
 
 def event_time(c) -> Column:

@@ -94,37 +94,36 @@ def _latest_published(spark: SparkSession, table: str, schema: str) -> DataFrame
 
 def _price_drops(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per listing: walk its new valid records in arrival order against the last valid price."""
-    last_us, last_id, last_price = state.get if state.exists else (None, None, None)
+    (last_price,) = state.get if state.exists else (None,)
     rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_us", "sighting_id"], kind="stable")
     out = []
     for r in rows.itertuples(index=False):
-        arrival = (int(r.arrival_us), int(r.sighting_id))
-        if last_us is not None and arrival <= (last_us, last_id):
-            continue
         price = None if pd.isna(r.price) else int(r.price)
         if last_price is not None and price is not None and price < last_price:
-            out.append((arrival[1], key[0], r.landed_at, last_price, price))
-        last_us, last_id, last_price = arrival[0], arrival[1], price
-    state.update((last_us, last_id, last_price))
+            out.append((int(r.sighting_id), key[0], r.landed_at, last_price, price))
+        last_price = price
+    state.update((last_price,))
     yield pd.DataFrame(out, columns=["sighting_id", "car_link", "landed_at", "old_price", "new_price"])
 
 
 def price_drop_alerts(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
     """Alert whenever a listing's valid price falls below the last valid price that arrived.
 
-    Per-listing state is the arrival key (landed_at, sighting_id) and price of its last valid
-    record; a redelivered copy has an arrival key already passed and is skipped.
+    Redelivered copies are dropped by ``sighting_id``, so a record in a file that lands late still
+    counts. Per-listing state is the price of the last valid record. Records of one micro-batch
+    are taken in order of landing.
     """
     use_rocksdb_state(spark)
     table, checkpoint = _paths(out_dir, "price_drop_alerts", "_checkpoint")
-    stream = with_prices(read_landing(spark, landing_dir, LISTING_SIGHTINGS, max_files).where(is_valid()))
+    landed = read_landing(spark, landing_dir, LISTING_SIGHTINGS, max_files)
+    stream = with_prices(landed.dropDuplicates(["sighting_id"]).where(is_valid()))
     keyed = stream.select(
         "car_link", "sighting_id", "landed_at", ntz_micros("landed_at").alias("arrival_us"), "price"
     )
     alerts = keyed.groupBy("car_link").applyInPandasWithState(
         _price_drops,
         "sighting_id long, car_link string, landed_at timestamp_ntz, old_price long, new_price long",
-        "last_us long, last_id long, last_price long",
+        "last_price long",
         "append",
         GroupStateTimeout.NoTimeout,
     )
