@@ -1,343 +1,52 @@
-"""Compare each record with the one before it in its key's order, whatever the key's size.
+"""Compare each row with the one before it, when one key may hold a large part of all rows.
 
-A ``lag`` window needs every row of a key in one task, so one listing holding a tenth of all
-records would become one task holding a tenth of the data. Here the rows are instead range
-partitioned on (key, order...), which splits a hot key across as many partitions as its size
-needs, and sorted within each partition. One pass per partition takes each row's predecessor
-with vectorised pandas and also emits the partition's last row. The first row of a partition
-gets its predecessor from the last row of the previous non-empty partition, looked up in a
-table with one row per partition (a size fixed by the partition count, so it is broadcast).
-The partitioned rows are checkpointed once, so both uses read the same materialised split.
+A window partitioned by key alone sorts all rows of a key in one task. Here a key's rows are cut
+into slices along their order (weeks of a listing, say), and windows run within each slice. What a
+slice has to know of earlier ones is one row, or one sum, per key and slice; a second window over
+these few rows carries it on, and an equi-join on key and slice brings it back.
+
+``slice_of`` is an expression that never falls along ``order`` within a key. Keys and slices must not
+be null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, IntegralType, LongType, StructField, StructType
-
-from lotline.sources.storage import work_dir
-
-
-def _nullable(fields) -> list[StructField]:
-    """The fields as nullable: the per-partition boundary rows leave most columns empty."""
-    return [StructField(f.name, f.dataType, True, f.metadata) for f in fields]
-
-
-def _pandas_dtype(field: StructField):
-    return "Int64" if isinstance(field.dataType, IntegralType) else "object"
-
-
-def _local_previous(
-    key: str, columns: list[str], fields: dict[str, StructField], prefix: str, out_names: list[str]
-):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        carry = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            prev_key = pdf[key].shift(1)
-            prev_vals = {c: pdf[c].shift(1).astype(_pandas_dtype(fields[c])) for c in columns}
-            first_in_part = pd.Series(False, index=pdf.index)
-            if carry is None:
-                first_in_part.iloc[0] = True
-            else:
-                prev_key.iloc[0] = carry[key]
-                for c in columns:
-                    prev_vals[c].iloc[0] = carry[c]
-            same = pdf[key].eq(prev_key) & ~first_in_part
-            out = pdf.copy()
-            out["has_prev"] = same
-            for c in columns:
-                out[f"{prefix}{c}"] = prev_vals[c].where(same, None)
-            out["_first"] = first_in_part
-            out["_marker"] = False
-            out["_part"] = part
-            out = out[out_names]
-            last = pdf.iloc[-1]
-            carry = {key: last[key], **{c: last[c] for c in columns}}
-            yield out
-        if carry is not None:
-            marker = {name: pd.Series([None], dtype="object") for name in out_names}
-            marker.update({key: [carry[key]], "_first": [False], "_marker": [True], "_part": [part]})
-            for c in columns:
-                marker[c] = pd.Series([carry[c]], dtype=_pandas_dtype(fields[c]))
-            yield pd.DataFrame(marker)[out_names]
-
-    return run
-
-
-def with_previous(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    columns: list[str],
-    prefix: str = "prev_",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``has_prev`` and ``prev_<c>`` for each column: the value on the key's previous row
-    by ``order`` (which must be unique within a key). Rows keep their other columns."""
-    spark = df.sparkSession
-    work_dir(spark)
-    n = partitions or max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    fields = {f.name: f for f in df.schema.fields}
-    out_schema = StructType(
-        [*_nullable(df.schema.fields), StructField("has_prev", BooleanType())]
-        + [StructField(f"{prefix}{c}", fields[c].dataType) for c in columns]
-        + [
-            StructField("_first", BooleanType()),
-            StructField("_marker", BooleanType()),
-            StructField("_part", IntegerType()),
-        ]
-    )
-    sort_cols = [key, *order]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    run = _local_previous(key, columns, fields, prefix, out_schema.fieldNames())
-    local = ranged.mapInPandas(run, out_schema).checkpoint()
-    markers = local.where("_marker").select(
-        "_part", F.struct(F.col(key).alias("k"), *[F.col(c) for c in columns]).alias("m")
-    )
-    # One row per partition; ordering over the whole (tiny) table is intended.
-    bounds = markers.select("_part", F.lag("m").over(Window.orderBy("_part")).alias("pm"))
-    firsts = local.where(F.col("_first") & ~F.col("_marker")).join(F.broadcast(bounds), "_part", "left")
-    joined_same = F.col("pm").isNotNull() & F.col("pm.k").eqNullSafe(F.col(key))
-    fixed = firsts.withColumns(
-        {
-            "has_prev": joined_same,
-            **{f"{prefix}{c}": F.when(joined_same, F.col(f"pm.{c}")) for c in columns},
-        }
-    ).drop("pm")
-    rest = local.where(~F.col("_first") & ~F.col("_marker"))
-    return rest.unionByName(fixed).drop("_first", "_marker", "_part")
-
-
-def with_previous_window(df: DataFrame, key: str, order: list[str], columns: list[str], prefix: str = "prev_") -> DataFrame:
-    """The same result with a ``lag`` window: simple, for keys known to be small."""
-    w = Window.partitionBy(key).orderBy(*order)
-    prev = F.lag(F.struct(F.lit(True).alias("_present"), *[F.col(c) for c in columns])).over(w)
-    out = df.withColumn("_prev", prev)
-    return out.withColumns(
-        {"has_prev": F.col("_prev").isNotNull(), **{f"{prefix}{c}": F.col(f"_prev.{c}") for c in columns}}
-    ).drop("_prev")
-
-
-def _local_running_sum(key: str, col: str, out_col: str, out_names: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        first_key = None
-        seen_any = False
-        carry_key, carry_sum = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if not seen_any:
-                first_key = pdf[key].iloc[0]
-                seen_any = True
-            values = pdf[col].fillna(0).astype("int64")
-            group = (pdf[key] != pdf[key].shift(1)).cumsum()
-            sums = values.groupby(group).cumsum()
-            continues = pdf[key].eq(carry_key) & (group == 1)
-            sums = sums + continues.astype("int64") * carry_sum
-            out = pdf.copy()
-            out[out_col] = sums.astype("int64")
-            out["_head"] = pdf[key].eq(first_key)
-            out["_first_key"] = first_key
-            out["_marker"] = False
-            out["_part"] = part
-            carry_key, carry_sum = pdf[key].iloc[-1], int(sums.iloc[-1])
-            yield out[out_names]
-        if seen_any:
-            marker = {name: pd.Series([None], dtype="object") for name in out_names}
-            marker.update(
-                {
-                    key: [carry_key],
-                    out_col: pd.Series([carry_sum], dtype="int64"),
-                    "_head": [first_key == carry_key],
-                    "_marker": [True],
-                    "_part": [part],
-                    "_first_key": [first_key],
-                }
-            )
-            yield pd.DataFrame(marker)[out_names]
-
-    return run
 
-
-def running_sum(
-    df: DataFrame, key: str, order: list[str], col: str, out_col: str, partitions: int | None = None
-) -> DataFrame:
-    """Add ``out_col``: the sum of integer ``col`` over the key's rows up to and including this
-    one by ``order``. Range partitioned like ``with_previous``, so a hot key spans many tasks;
-    partition offsets come from a table with one row per partition."""
-    spark = df.sparkSession
-    work_dir(spark)
-    n = partitions or max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    key_type = df.schema[key].dataType
-    out_schema = StructType(
-        [*_nullable(df.schema.fields), StructField(out_col, LongType())]
-        + [
-            StructField("_head", BooleanType()),
-            StructField("_marker", BooleanType()),
-            StructField("_part", IntegerType()),
-            StructField("_first_key", key_type),
-        ]
-    )
-    sort_cols = [key, *order]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    run = _local_running_sum(key, col, out_col, out_schema.fieldNames())
-    local = ranged.mapInPandas(run, out_schema).checkpoint()
-    markers = local.where("_marker").select(
-        "_part", F.col(key).alias("last_key"), F.col(out_col).alias("last_sum"), F.col("_first_key").alias("first_key")
-    )
-    # Sum of the trailing run of each last key over the partitions before; tiny table.
-    by_key = Window.partitionBy("last_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
-    cum = markers.withColumn("cum", F.sum("last_sum").over(by_key))
-    before = Window.orderBy("_part")
-    bounds = cum.select(
-        "_part",
-        "first_key",
-        F.lag("last_key").over(before).alias("prev_key"),
-        F.lag("cum").over(before).alias("prev_cum"),
-    )
-    offset = F.when(F.col("prev_key").eqNullSafe(F.col("first_key")), F.col("prev_cum")).otherwise(F.lit(0))
-    bounds = bounds.select("_part", offset.cast("long").alias("_offset"))
-    heads = local.where(F.col("_head") & ~F.col("_marker")).join(F.broadcast(bounds), "_part", "left")
-    heads = heads.withColumn(out_col, F.col(out_col) + F.coalesce(F.col("_offset"), F.lit(0))).drop("_offset")
-    rest = local.where(~F.col("_head") & ~F.col("_marker"))
-    return rest.unionByName(heads).drop("_head", "_marker", "_part", "_first_key")
-
-
-def _same_values(a: pd.DataFrame, b: pd.DataFrame, columns: list[str]) -> pd.Series:
-    """Row-wise null-safe equality of ``columns`` between two aligned frames."""
-    same = pd.Series(True, index=a.index)
-    for c in columns:
-        eq = (a[c] == b[c]).fillna(False).astype(bool) | (a[c].isna() & b[c].isna())
-        same &= eq
-    return same
-
-
-def _local_runs(key: str, columns: list[str], fields: dict[str, StructField], out_names: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        tail = None
-        count = 0
-        first_key = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            for c in columns:
-                pdf[c] = pdf[c].astype(_pandas_dtype(fields[c]))
-            if tail is None:
-                first_key = pdf[key].iloc[0]
-                prev = pdf.shift(1)
-                new_key = pdf[key].ne(prev[key])
-                new_key.iloc[0] = True
-            else:
-                prev = pd.concat([tail, pdf], ignore_index=True).shift(1).iloc[1:].reset_index(drop=True)
-                new_key = pdf[key].ne(prev[key])
-            start = new_key | ~_same_values(pdf, prev, columns)
-            segment = new_key.cumsum()
-            num = start.astype("int64").groupby(segment).cumsum() + (segment == 0).astype("int64") * count
-            out = pdf.copy()
-            out["_num"] = num
-            out["_head"] = pdf[key].eq(first_key)
-            out["_first"] = False
-            if tail is None:
-                out.loc[0, "_first"] = True
-            out["_marker"] = False
-            out["_part"] = part
-            count = int(num.iloc[-1])
-            tail = pdf.iloc[[-1]].reset_index(drop=True)
-            yield out[start][out_names]
-        if tail is not None:
-            marker = tail.copy()
-            marker["_num"] = count
-            marker["_head"] = tail[key].iloc[0] == first_key
-            marker["_first"] = False
-            marker["_marker"] = True
-            marker["_part"] = part
-            yield marker[out_names]
-
-    return run
-
-
-def number_runs(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    columns: list[str],
-    out_col: str = "run",
-    partitions: int | None = None,
-) -> DataFrame:
-    """The first row of each run of equal ``columns`` (null-safe) per key by ``order``, with
-    ``out_col``: the run's number within its key, from 1.
-
-    One range-partitioned pass finds the run starts and numbers them within each task, so a
-    key with a very long history spans many tasks. A task cannot see the row before its first
-    one, so that row is taken as a start, and the number of runs of the task's last key is
-    kept. A table with one row per task then settles the boundaries: a first row equal to the
-    previous task's last row is dropped, and each task's leading key is offset by that key's
-    runs in the tasks before it.
-    """
-    spark = df.sparkSession
-    work_dir(spark)
-    n = partitions or max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    fields = {f.name: f for f in df.schema.fields}
-    out_schema = StructType(
-        [*_nullable(df.schema.fields)]
-        + [
-            StructField("_num", LongType()),
-            StructField("_head", BooleanType()),
-            StructField("_first", BooleanType()),
-            StructField("_marker", BooleanType()),
-            StructField("_part", IntegerType()),
-        ]
-    )
-    sort_cols = [key, *order]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    run = _local_runs(key, columns, fields, out_schema.fieldNames())
-    local = ranged.mapInPandas(run, out_schema).checkpoint()
-
-    values = F.struct(*[F.col(c) for c in columns])
-    lasts = local.where("_marker").select(
-        "_part", F.col(key).alias("last_key"), values.alias("lv"), F.col("_num").alias("last_num")
-    )
-    firsts = local.where("_first").select("_part", F.col(key).alias("first_key"), values.alias("fv"))
-    # One row per task; ordering over the whole (tiny) table is intended.
-    before = Window.orderBy("_part")
-    tasks = lasts.join(firsts, "_part")
-    continues = F.lag("last_key").over(before).eqNullSafe(F.col("first_key"))
-    for c in columns:
-        continues = continues & F.lag("lv").over(before)[c].eqNullSafe(F.col(f"fv.{c}"))
-    tasks = tasks.select(
-        "_part",
-        "first_key",
-        "last_key",
-        "last_num",
-        F.lag("last_key").over(before).eqNullSafe(F.col("first_key")).alias("same_key"),
-        F.coalesce(continues, F.lit(False)).cast("long").alias("_corr"),
-    )
-    own = F.col("last_num") - F.when(F.col("first_key") == F.col("last_key"), F.col("_corr")).otherwise(0)
-    by_key = Window.partitionBy("last_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
-    tasks = tasks.withColumn("cum", F.sum(own).over(by_key))
-    offset = F.when(F.col("same_key"), F.lag("cum").over(before)).otherwise(F.lit(0))
-    bounds = tasks.select("_part", "_corr", (offset - F.col("_corr")).alias("_shift"))
-
-    joined = local.where(~F.col("_marker")).join(F.broadcast(bounds), "_part")
-    kept = joined.where(~(F.col("_first") & (F.col("_corr") == 1)))
-    numbered = kept.withColumn(
-        out_col, F.col("_num") + F.when(F.col("_head"), F.col("_shift")).otherwise(F.lit(0))
-    )
-    return numbered.drop("_num", "_head", "_first", "_marker", "_part", "_corr", "_shift")
+SLICE = "_slice"
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str], columns: list[str], slice_of: Column) -> DataFrame:
+    """``df`` with ``has_prev`` and ``prev_<column>`` for each of ``columns``: the values of the row before
+    it in its key, by ``order``; null for a key's first row."""
+    sliced = df.withColumn(SLICE, slice_of)
+    values = F.struct(*columns)
+    lasts = sliced.groupBy(*keys, SLICE).agg(F.max(F.struct(*order, values.alias("_values")))["_values"].alias("_last"))
+    carried = F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_carried")
+    near = F.lag(values).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    joined = sliced.withColumn("_near", near).join(lasts.select(*keys, SLICE, carried), [*keys, SLICE])
+    previous = F.coalesce("_near", "_carried")
+    return joined.select(
+        *df.columns, previous.isNotNull().alias("has_prev"), *[previous[c].alias(f"prev_{c}") for c in columns]
+    )
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], column: str, name: str, slice_of: Column) -> DataFrame:
+    """``df`` with ``name``: the sum of ``column`` over its key's rows up to this one, by ``order``."""
+    sliced = df.withColumn(SLICE, slice_of)
+    sums = sliced.groupBy(*keys, SLICE).agg(F.sum(column).alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*keys, SLICE, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = sliced.withColumn("_within", F.sum(column).over(within)).join(sums, [*keys, SLICE])
+    return joined.select(*df.columns, (F.col("_before") + F.col("_within")).cast("bigint").alias(name))
+
+
+def number_runs(df: DataFrame, keys: list[str], order: list[str], columns: list[str], name: str, slice_of: Column) -> DataFrame:
+    """The first row of each run of equal ``columns`` (null equals null) within a key, numbered from 1
+    as ``name``."""
+    marked = with_previous(df, keys, order, columns, slice_of)
+    same = F.struct(*columns).eqNullSafe(F.struct(*[F.col(f"prev_{c}").alias(c) for c in columns]))
+    starts = marked.where(~F.col("has_prev") | ~same).select(*df.columns, F.lit(1).alias("_start"))
+    return running_sum(starts, keys, order, "_start", name, slice_of).drop("_start")

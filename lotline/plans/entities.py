@@ -4,7 +4,7 @@ Relisted vehicles: two current listings are the same car when their titles and s
 equal up to case and spacing and their mileages differ by at most 500. On one (title, seller)
 group these links are chains along the mileage axis, so a component is a run of mileages with
 no gap over 500. The runs are found without comparing pairs: each listing's predecessor by
-mileage, then a running count of run starts, both over range partitions so that one seller
+mileage, then a running count of run starts, both within bands of mileage so that one seller
 repeating one title thousands of times is spread over many tasks.
 
 Seller names: two names of at least 8 code points are linked when their edit distance is at
@@ -26,6 +26,7 @@ from lotline.plans.common import PRIVATE_SELLER, dealer_records, sightings
 from lotline.operators.sightings import current_states
 
 RELIST_MILES = 500
+BAND_MILES = 5_000
 MIN_NAME_LENGTH = 8
 MAX_EDITS = 2
 
@@ -36,12 +37,12 @@ def relisted_vehicle_clusters(spark: SparkSession, tables_dir: str, max_gap: int
     keyed = states.where(F.col("mileage").isNotNull()).select(
         "car_link", norm_name("car_name").alias("t"), norm_name("dealer").alias("d"), "mileage"
     )
-    keyed = keyed.withColumn("_g", F.to_json(F.struct("t", "d")))
     order = ["mileage", "car_link"]
-    prev = with_previous(keyed, "_g", order, ["mileage"])
+    band = F.floor(F.col("mileage") / BAND_MILES)
+    prev = with_previous(keyed, ["t", "d"], order, ["mileage"], band)
     gap = F.col("mileage") - F.col("prev_mileage")
     starts = prev.withColumn("_start", F.when(~F.col("has_prev") | (gap > max_gap), 1).otherwise(0))
-    runs = running_sum(starts.select("car_link", "t", "d", "_g", "mileage", "_start"), "_g", order, "_start", "run")
+    runs = running_sum(starts.select(*keyed.columns, "_start"), ["t", "d"], order, "_start", "run", band)
     sized = runs.groupBy("t", "d", "run").agg(
         F.min("car_link").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

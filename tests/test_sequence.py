@@ -1,136 +1,66 @@
-"""The range-partitioned predecessor equals the window one, also with a key spanning tasks."""
+"""Passes over slices equal plain windows over whole keys, with one key holding most rows."""
 
 import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from lotline.operators.sequence import with_previous, with_previous_window
+from lotline.operators.sequence import number_runs, running_sum, with_previous
 
 T0 = dt.datetime(2025, 6, 2)
+ORDER = ["t", "id"]
 
 
-def rows(seed, hot):
-    rnd = random.Random(seed)
-    out = []
-    for i in range(400):
-        key = "hot" if i < hot else f"k{rnd.randint(0, 30)}"
-        price = None if rnd.random() < 0.1 else rnd.randint(1, 5) * 100
-        name = None if rnd.random() < 0.1 else rnd.choice(["a", "b", "Citroën"])
-        out.append((key, T0 + dt.timedelta(minutes=rnd.randint(0, 10_000)), i, price, name))
-    return out
-
-
-@pytest.mark.parametrize("seed,hot,parts", [(1, 0, 4), (2, 300, 8), (3, 399, 16), (4, 150, 1)])
-def test_matches_window(spark, seed, hot, parts):
-    df = spark.createDataFrame(rows(seed, hot), "k string, t timestamp_ntz, id long, price long, name string")
-    cols = ["price", "name", "t"]
-    got = with_previous(df, "k", ["t", "id"], cols, partitions=parts)
-    want = with_previous_window(df, "k", ["t", "id"], cols)
-    pick = ["k", "t", "id", "price", "name", "has_prev", "prev_price", "prev_name", "prev_t"]
-    assert sorted(got.select(pick).collect()) == sorted(want.select(pick).collect())
-
-
-def test_empty_input(spark):
-    df = spark.createDataFrame([], "k string, t timestamp_ntz, id long, price long")
-    assert with_previous(df, "k", ["t", "id"], ["price"], partitions=4).count() == 0
-
-
-@pytest.mark.parametrize("seed,hot,parts", [(5, 0, 4), (6, 300, 8), (7, 399, 16), (8, 150, 1)])
-def test_running_sum_matches_window(spark, seed, hot, parts):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from lotline.operators.sequence import running_sum
-
-    df = spark.createDataFrame(rows(seed, hot), "k string, t timestamp_ntz, id long, price long, name string")
-    df = df.withColumn("flag", (F.col("id") % 3 == 0).cast("int"))
-    got = running_sum(df, "k", ["t", "id"], "flag", "total", partitions=parts)
-    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
-    want = df.withColumn("total", F.sum("flag").over(w).cast("long"))
-    pick = ["k", "t", "id", "flag", "total"]
-    assert sorted(got.select(pick).collect()) == sorted(want.select(pick).collect())
-
-
-def test_non_nullable_inputs(spark):
-    from pyspark.sql import functions as F
-
-    from lotline.operators.sequence import running_sum
-
-    df = spark.createDataFrame(rows(9, 200), "k string, t timestamp_ntz, id long, price long, name string")
-    strict = df.where(F.col("price").isNotNull()).withColumn("flag", F.lit(1))
-    assert not strict.schema["flag"].nullable
-    got = running_sum(strict, "k", ["t", "id"], "flag", "n", partitions=8)
-    assert got.count() == strict.count()
-    prev = with_previous(strict, "k", ["t", "id"], ["price", "flag"], partitions=8)
-    want = with_previous_window(strict, "k", ["t", "id"], ["price", "flag"])
-    pick = ["k", "t", "id", "has_prev", "prev_price", "prev_flag"]
-    assert sorted(prev.select(pick).collect()) == sorted(want.select(pick).collect())
-
-
-def runs_by_window(df, key, order, columns, out_col):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    marked = with_previous_window(df, key, order, columns)
-    same = F.lit(True)
-    for c in columns:
-        same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
-    starts = marked.withColumn("_s", (~F.col("has_prev") | ~same).cast("long"))
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return starts.withColumn(out_col, F.sum("_s").over(w)).where(F.col("_s") == 1)
-
-
-def run_rows(seed, hot, choices):
-    rnd = random.Random(seed)
-    out = []
-    for i in range(600):
-        key = f"hot{i % 2}" if i < hot else f"k{rnd.randint(0, 20)}"
-        price = None if rnd.random() < 0.15 else rnd.choice(choices)
-        name = None if rnd.random() < 0.1 else rnd.choice(["a", "a", "Citroën"])
-        out.append((key, T0 + dt.timedelta(minutes=rnd.randint(0, 50_000)), i, price, name))
-    return out
-
-
-@pytest.mark.parametrize(
-    "seed,hot,parts,choices",
-    [(11, 0, 4, [100, 200]), (12, 500, 8, [100]), (13, 599, 16, [100, 200, 300]), (14, 250, 1, [1, 2]),
-     (15, 600, 32, [7])],
-)
-def test_number_runs_matches_window(spark, seed, hot, parts, choices):
-    from lotline.operators.sequence import number_runs
-
-    df = spark.createDataFrame(run_rows(seed, hot, choices), "k string, t timestamp_ntz, id long, price long, name string")
-    got = number_runs(df, "k", ["t", "id"], ["price", "name"], "run", partitions=parts)
-    want = runs_by_window(df, "k", ["t", "id"], ["price", "name"], "run")
-    pick = ["k", "t", "id", "price", "name", "run"]
-    assert sorted(got.select(pick).collect()) == sorted(want.select(pick).collect())
-
-
-def test_number_runs_empty_and_single(spark):
-    from lotline.operators.sequence import number_runs
-
-    schema = "k string, t timestamp_ntz, id long, price long"
-    empty = spark.createDataFrame([], schema)
-    assert number_runs(empty, "k", ["t", "id"], ["price"], partitions=4).count() == 0
-    one = spark.createDataFrame([("a", T0, 1, None)], schema)
-    assert [tuple(r) for r in number_runs(one, "k", ["t", "id"], ["price"], partitions=4).collect()] == [
-        ("a", T0, 1, None, 1)
+def day():
+    return F.to_date("t")
+
+
+@pytest.fixture
+def whole(spark):
+    return Window.partitionBy("k").orderBy(*ORDER)
+
+
+@pytest.fixture(params=[0, 250, 399], ids="hot{}".format)
+def rows(spark, request):
+    choose = random.Random(request.param)
+    data = [
+        (
+            "hot" if i < request.param else f"k{choose.randint(0, 30)}",
+            T0 + dt.timedelta(minutes=choose.randint(0, 10_000)),
+            i,
+            choose.choice([None, 100, 100, 200]),
+            choose.choice([None, "a", "a", "Citroën"]),
+        )
+        for i in range(400)
     ]
+    return spark.createDataFrame(data, "k string, t timestamp_ntz, id long, price long, name string")
+
+
+def same(left, right):
+    return sorted(map(str, left.collect())) == sorted(map(str, right.select(left.columns).collect()))
+
+
+def test_previous_row(rows, whole):
+    plain = rows.withColumn("has_prev", F.lag("id").over(whole).isNotNull())
+    plain = plain.withColumns({f"prev_{c}": F.lag(c).over(whole) for c in ("price", "t")})
+    assert same(with_previous(rows, ["k"], ORDER, ["price", "t"], day()), plain)
+
+
+def test_running_sum(rows, whole):
+    flagged = rows.withColumn("flag", (F.col("id") % 3 == 0).cast("int"))
+    plain = flagged.withColumn("total", F.sum("flag").over(whole.rowsBetween(Window.unboundedPreceding, 0)))
+    assert same(running_sum(flagged, ["k"], ORDER, "flag", "total", day()), plain)
+
+
+def test_runs_of_equal_values(rows, whole):
+    changed = F.lag("id").over(whole).isNull() | ~(
+        F.col("price").eqNullSafe(F.lag("price").over(whole)) & F.col("name").eqNullSafe(F.lag("name").over(whole))
+    )
+    plain = rows.withColumn("start", changed.cast("int")).where("start = 1").withColumn("run", F.row_number().over(whole))
+    assert same(number_runs(rows, ["k"], ORDER, ["price", "name"], "run", day()), plain)
 
 
-@pytest.mark.parametrize("seed,parts", [(21, 4), (22, 1)])
-def test_number_runs_across_batches(spark, seed, parts):
-    from lotline.operators.sequence import number_runs
-
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "7")
-    try:
-        df = spark.createDataFrame(run_rows(seed, 400, [100, 200]), "k string, t timestamp_ntz, id long, price long, name string")
-        got = number_runs(df, "k", ["t", "id"], ["price", "name"], "run", partitions=parts)
-        want = runs_by_window(df, "k", ["t", "id"], ["price", "name"], "run")
-        pick = ["k", "t", "id", "price", "name", "run"]
-        assert sorted(got.select(pick).collect()) == sorted(want.select(pick).collect())
-    finally:
-        spark.conf.set(key, old)
+def test_empty_table(rows):
+    assert number_runs(rows.limit(0), ["k"], ORDER, ["price"], "run", day()).isEmpty()
