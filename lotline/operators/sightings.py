@@ -57,6 +57,11 @@ def valid_sightings(sightings: DataFrame) -> DataFrame:
     return with_prices(sightings.where(is_valid()))
 
 
+def priced_sightings(sightings: DataFrame) -> DataFrame:
+    """Valid records whose price and mileage also fit their types."""
+    return valid_sightings(sightings).where(F.col("price").isNotNull() & F.col("mileage").isNotNull())
+
+
 STATE_COLUMNS = [
     "sighting_id",
     "car_name",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions import seconds_between
-from lotline.operators.sightings import REASONS, distinct_sightings, validation_errors, with_prices
+from lotline.operators.sightings import REASONS, distinct_sightings, priced_sightings, validation_errors, with_prices
 from lotline.plans.common import sightings
 from lotline.sources import overwrite_table, work_dir
 
@@ -87,3 +87,12 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("delay") > 86400).alias("late_1d"),
         F.max("delay").alias("max_delay_s"),
     )
+
+
+def suspect_price_readings(spark: SparkSession, tables_dir: str, factor: float = 10) -> DataFrame:
+    """Valid records whose price is far from their listing's usual one, such as cents read as dollars."""
+    valid = priced_sightings(sightings(spark, tables_dir)).select("sighting_id", "car_link", "price_text", "price")
+    records = distinct_sightings(valid)
+    usual = records.groupBy("car_link").agg(F.percentile("price", F.lit(0.5)).alias("usual_price"))
+    far = (F.col("price") > factor * F.col("usual_price")) | (F.col("price") < F.col("usual_price") / factor)
+    return records.join(usual, "car_link").where(far).select("sighting_id", "car_link", "price_text", "price", "usual_price")

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.functions import car_brand, norm_name, seconds_between, week_start
+from lotline.functions import car_brand, car_year, norm_name, seconds_between, week_start
 from lotline.operators.selection import pick_first, pick_latest
-from lotline.operators.sightings import is_valid, valid_sightings, with_prices
+from lotline.operators.sightings import is_valid, priced_sightings, valid_sightings, with_prices
 from lotline.plans.common import PRIVATE_SELLER, has_brand, sightings
+from lotline.plans.market import rate_deals
 
 ENDED_AFTER_DAYS = 7
 DAY_SECONDS = 86_400.0
@@ -146,3 +147,21 @@ def weekly_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("ended", F.lit(0)).alias("ended"),
         "median_price",
     )
+
+
+def sell_speed_by_deal_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of listings still on the market after each day, by how well they were first priced.
+
+    Unsold listings count as at risk up to their age (Kaplan and Meier's estimate).
+    """
+    records = sightings(spark, tables_dir)
+    firsts = pick_first(priced_sightings(records), ["car_link"], [("fetched_at", "asc"), ("sighting_id", "asc")], ["car_name", "price"])
+    firsts = firsts.withColumns({"brand": car_brand("car_name"), "year": car_year("car_name")})
+    rated = rate_deals(firsts.where(has_brand() & F.col("year").isNotNull()).select("car_link", "brand", "year", "price"))
+    life = link_lifecycle(records).select("car_link", "ended", F.floor("market_days").cast("int").alias("day"))
+    ages = rated.where(F.col("rating").isNotNull()).join(life, "car_link").groupBy("rating", "day")
+    ages = ages.agg(F.count("*").alias("links"), F.count_if("ended").alias("ended"))
+    older = Window.partitionBy("rating").orderBy(F.col("day").desc())  # one row per rating and age
+    at_risk = ages.withColumn("at_risk", F.sum("links").over(older)).where("ended > 0")
+    left = F.product(1 - F.col("ended") / F.col("at_risk")).over(Window.partitionBy("rating").orderBy("day"))
+    return at_risk.select("rating", "day", "at_risk", "ended", left.alias("still_listed"))

@@ -8,13 +8,13 @@ decides at run time whether it is small enough to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.functions import car_brand, week_start
+from lotline.functions import car_brand, car_year, norm_name, week_start
 from lotline.operators.selection import pick_latest
-from lotline.operators.sightings import valid_sightings
-from lotline.plans.common import has_brand, priced_states, sightings, states_with_features
+from lotline.operators.sightings import priced_sightings, valid_sightings
+from lotline.plans.common import PRIVATE_SELLER, has_brand, priced_states, sightings, states_with_features
 
 BAND_MILES = 25_000
 
@@ -54,6 +54,11 @@ def price_vs_market(
 ) -> DataFrame:
     """Each listing's price against the median of its brand and model year, with a rating."""
     states = priced_states(spark, tables_dir, ["price"]).select("car_link", "brand", "year", "price")
+    return rate_deals(states, great, good, fair)
+
+
+def rate_deals(states: DataFrame, great: float = 0.90, good: float = 0.97, fair: float = 1.03) -> DataFrame:
+    """``states`` (``car_link``, ``brand``, ``year``, ``price``) against the median of their brand and year."""
     medians = states.groupBy("brand", "year").agg(F.percentile("price", F.lit(0.5)).alias("market_median"))
     joined = states.join(medians, ["brand", "year"])
     ratio = F.when(F.col("market_median") != 0, F.col("price") / F.col("market_median"))
@@ -127,3 +132,71 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
         F.col("q")[1].alias("p50"),
         F.col("q")[2].alias("p90"),
     )
+
+
+def weekly_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's last valid record of each week, with brand, model year and seller name."""
+    valid = priced_sightings(sightings(spark, tables_dir)).withColumn("week", week_start("fetched_at"))
+    order = ["fetched_at", "sighting_id"]
+    states = pick_latest(valid, ["car_link", "week"], order, ["car_name", "dealer", "price"])
+    features = {"brand": car_brand("car_name"), "year": car_year("car_name"), "name": norm_name("dealer")}
+    return states.withColumns(features).where(has_brand() & F.col("year").isNotNull())
+
+
+def dealer_price_position_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each seller's prices lie above or below the week's market for the same brand and year."""
+    states = weekly_states(spark, tables_dir).select("week", "name", "brand", "year", "price")
+    market = states.groupBy("week", "brand", "year").agg(F.percentile("price", F.lit(0.5)).alias("market"))
+    against = states.where(F.col("name") != PRIVATE_SELLER).join(market.where("market <> 0"), ["week", "brand", "year"])
+    return against.groupBy("week", "name").agg(
+        F.count("*").alias("listings"), F.percentile(F.col("price") / F.col("market"), F.lit(0.5)).alias("position")
+    )
+
+
+def like_for_like_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly price index from models on offer in two successive weeks, so that a changed choice of
+    cars doesn't move it. It starts at 100."""
+    states = weekly_states(spark, tables_dir).where("price <> 0")
+    models = states.groupBy("week", "brand", "year").agg(
+        F.percentile("price", F.lit(0.5)).alias("median"), F.count("*").alias("states")
+    )
+    by_week = Window.orderBy("week")  # one row per week
+    weeks = models.select("week").distinct().withColumn("previous_week", F.lag("week").over(by_week))
+    earlier = models.select(F.col("week").alias("previous_week"), "brand", "year", F.col("median").alias("old"), F.col("states").alias("weight"))
+    matched = models.join(weeks, "week").join(earlier, ["previous_week", "brand", "year"])
+    change = F.sum(F.ln(F.col("median") / F.col("old")) * F.col("weight")) / F.sum("weight")
+    changes = matched.groupBy("week").agg(F.count("*").alias("matched"), change.alias("change"))
+    return weeks.join(changes, "week", "left").select(
+        "week",
+        F.coalesce("matched", F.lit(0)).alias("matched"),
+        "change",
+        (100 * F.exp(F.sum(F.coalesce("change", F.lit(0.0))).over(by_week))).alias("index"),
+    )
+
+
+def comparable_listings(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` listings of the same year, brand and model that are closest to each one in mileage.
+
+    Listings of equal mileage are gathered first, ``k + 1`` of them at most. The nearest ones are then
+    among the ``k`` next lower and higher mileages, so no model's listings are compared in pairs.
+    """
+    valid = priced_sightings(sightings(spark, tables_dir))
+    states = pick_latest(valid, ["car_link"], ["fetched_at", "sighting_id"], ["car_name", "price", "mileage"])
+    pieces = F.slice(F.split("car_name", " "), 1, 3)
+    named = states.withColumn("model", pieces).where((F.size("model") == 3) & ~F.array_contains("model", ""))
+    links = F.array_sort(F.collect_list(F.struct(F.col("car_link").alias("link"), "price")))
+    at_mileage = named.groupBy("model", "mileage").agg(F.slice(links, 1, k + 1).alias("links"))
+    near = Window.partitionBy("model").orderBy("mileage").rowsBetween(-k, k)
+    around = at_mileage.select("model", "mileage", F.collect_list(F.struct("mileage", "links")).over(near).alias("around"))
+    pairs = named.select("car_link", "model", "mileage").join(around, ["model", "mileage"])
+    ranked = F.expr(f"""slice(array_sort(filter(flatten(transform(around, g -> transform(g.links, l ->
+        struct(abs(g.mileage - mileage) as gap, l.link as link, g.mileage - mileage as diff, l.price as price)))),
+        c -> c.link <> car_link)), 1, {k})""")
+    found = pairs.select("car_link", F.posexplode(ranked).alias("rank", "c"))
+    return found.select(
+        "car_link",
+        (F.col("rank") + 1).alias("rank"),
+        F.col("c.link").alias("comparable_link"),
+        F.col("c.diff").alias("mileage_diff"),
+        F.col("c.price").alias("comparable_price"),
+    )
