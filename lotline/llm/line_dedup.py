@@ -12,7 +12,8 @@ Chunks with equal hashes are compared byte by byte before anything is removed. E
 first (by doc_id, then position) is marked; runs of marked chunks are removed if they are long
 enough to be a passage, so short phrases and single headings stay.
 
-Only narrow rows of hashes are grouped, joined on hashes and sorted. Texts move twice: to compare
+Counts are written before they are joined, so that Spark can split the rows of a frequent line or
+chunk among tasks. Only narrow rows of hashes are grouped, joined on hashes and sorted. Texts move twice: to compare
 chunks, where equal ones are merged before the shuffle, and to cut the marked lines.
 """
 
@@ -42,7 +43,7 @@ def repeated_chunks(lines: DataFrame) -> DataFrame:
 
     ``lines`` has a row per line: document, ``at`` and ``line`` (a hash).
     """
-    counts = lines.groupBy("line").agg(F.count("*").alias("copies")).where("copies > 1")
+    counts = checkpointed(lines.groupBy("line").agg(F.count("*").alias("copies")).where("copies > 1"))
     in_doc = Window.partitionBy(*DOC).orderBy("at")
     before = {name: F.lag(name).over(in_doc) for name in ("at", "copies", "line")}
     follows = (before["at"] == F.col("at") - 1) & (before["copies"] == F.col("copies"))
@@ -65,7 +66,7 @@ def repeated_passages(texts: DataFrame, min_words: int, min_line_words: int) ->
     chunks = checkpointed(repeated_chunks(lines.distinct()))
     first = F.min(F.struct(*DOC, "start")).alias("first")
     copied = chunks.groupBy("chunk").agg(F.count("*").alias("copies"), first).where("copies > 1").drop("copies")
-    copies = checkpointed(chunks.join(copied, "chunk"))
+    copies = checkpointed(chunks.join(checkpointed(copied), "chunk"))
 
     places = copies.groupBy(*DOC).agg(F.collect_list(F.struct("chunk", "start", "lines")).alias("places"))
     placed = join_documents(texts, places).select("split", F.explode("places").alias("place"))
@@ -74,7 +75,7 @@ def repeated_passages(texts: DataFrame, min_words: int, min_line_words: int) ->
     words = F.regexp_count("text", F.lit(WORD))
     proven = different.groupBy("chunk").agg(F.count("*").alias("texts"), F.max(words).alias("words")).where("texts = 1")
 
-    extra = copies.join(proven, "chunk").where(~F.struct(*DOC, "start").eqNullSafe(F.col("first")))
+    extra = copies.join(checkpointed(proven), "chunk").where(~F.struct(*DOC, "start").eqNullSafe(F.col("first")))
     in_doc = Window.partitionBy(*DOC).orderBy("start")
     gap = F.coalesce(F.lag(F.col("start") + F.col("lines")).over(in_doc) != F.col("start"), F.lit(True))
     runs = extra.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(in_doc))
