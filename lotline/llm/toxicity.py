@@ -43,7 +43,7 @@ ALIKE = 0.4
 SAMPLE = 5_000
 #: Clean sentences to learn from, at most.
 CLEAN_SENTENCES = 20_000
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 #: Subsequences are told apart by a code below this.
 CODES = 1 << 22
 
@@ -164,7 +164,7 @@ class ToxicityModel:
     """Learns from ``texts`` and 0/1 ``labels``; ``score`` gives probabilities of label 1."""
 
     def __init__(self, texts: list[str | None], labels: np.ndarray):
-        self.values: dict[bytes, int] = {}
+        self._forget()
         self.kernel, self.bias, self.outer = None, 0.0, np.array([0.0, 0.0, 0.0, -3.0])
         once: dict[bytes, bytes] = {}  # keeps each word in memory once
         split = [[once.setdefault(word, word) for word in tokens(text)] for text in texts]
@@ -181,6 +181,17 @@ class ToxicityModel:
             features = np.array(self._features(split))
             self.outer = fit_line(features, labels, hinge=False, rounds=3000, decay=1e-6)
 
+    def _forget(self) -> None:
+        """Start anew with remembered words: their places in the arrays of weights and sentence ends."""
+        self.place: dict[bytes, int] = {}
+        self.worth, self.ends = np.zeros(0, np.float32), np.zeros(0, bool)
+
+    def _remember(self, words: list[bytes]) -> None:
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        worth = [self._word_inputs(words[i : i + 50_000]) @ self.line for i in range(0, len(words), 50_000)]
+        self.worth = np.concatenate([self.worth, *worth])
+        self.ends = np.concatenate([self.ends, [word[-1:] in b".!?" for word in words]])
+
     @staticmethod
     def _unlike(words: list[str], limit: int) -> list[str]:
         """Of ``words``, in order, those that differ from all before; ``limit`` at most."""
@@ -241,20 +252,19 @@ class ToxicityModel:
         """Per document: its highest sentence, and the number and share of sentences near or beyond the margin."""
         if self.kernel is None:
             return [[0.0] * 3] * len(split)
-        if len(self.values) > REMEMBERED:
-            self.values.clear()
-        new = list(set().union(*split).difference(self.values))
+        if len(self.place) > REMEMBERED:
+            self._forget()
+        new = list(set().union(*split).difference(self.place))
         if new:
-            worth = np.concatenate([self._word_inputs(new[i : i + 50_000]) @ self.line for i in range(0, len(new), 50_000)])
-            self.values.update(zip(new, zip(worth.tolist(), [word[-1:] in b".!?" for word in new])))
+            self._remember(new)
         features = []
         for words in split:
             if not words:
                 features.append([-1.0, 0.0, 0.0])
                 continue
-            worth, ends = map(np.array, zip(*map(self.values.__getitem__, words)))
-            starts = np.flatnonzero(np.concatenate([[True], ends[:-1]]))
-            sentences = np.add.reduceat(worth, starts) + self.bias
+            places = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+            starts = np.flatnonzero(np.concatenate([[True], self.ends[places[:-1]]]))
+            sentences = np.add.reduceat(self.worth[places], starts) + self.bias
             near = np.clip(sentences + 1, 0, 2).sum()
             features.append([float(np.clip(sentences.max(), -1, 1)), np.log1p(near), near / len(sentences)])
         return features
