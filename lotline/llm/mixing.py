@@ -79,6 +79,7 @@ def mix_documents(
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
         (-F.ln(uniform) / (text_weight() if quality is None else quality)).alias("key"),
     ).withColumn("band", F.floor((1 - F.exp(-F.col("key"))) * BUCKETS))
+    sized = stored(sized, "mix-sizes")  # so that words are counted once
 
     bands = stored(sized.groupBy("source", "band").agg(F.sum("size").alias("words")), "mix-bands")
     sizes = bands.groupBy("source").agg(F.sum("words").alias("source_size"))
