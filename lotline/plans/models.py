@@ -33,7 +33,7 @@ def hashed_fraction(key: str, buckets: int, chosen: int = 1) -> Column:
 
 
 #: Rows by which a brand's level is drawn towards the overall mean.
-PRIOR_ROWS = 10
+PRIOR_ROWS = 2
 FOLDS = 5
 
 

@@ -114,6 +114,15 @@ def test_dealer_name_clusters_chain(spark, tmp_path):
     assert got == {"ab": "ab", "cd": "ab", "ef": "ab", "gh": "ab", "zz": "zz"}
 
 
+def test_a_long_path_is_one_component(spark):
+    from lotline.operators.graph import connected_components
+
+    path = [0, *range(70, 0, -1)]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
+    found = {row.id: row.component for row in connected_components(spark.range(72), edges).collect()}
+    assert found == {i: 0 if i < 71 else 71 for i in range(72)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_top_dealers_bounds(spark, data_root, folder):
     tables = os.path.join(data_root, folder)

@@ -120,3 +120,12 @@ def test_incremental_refresh_matches_batch(spark, tmp_path):
     }
     clean = spark.read.parquet(f"{out}/clean")
     assert sorted(r["car_link"] for r in clean.collect()) == ["L1"]
+
+
+def test_a_price_cut_in_a_late_file_raises_an_alert(spark, tmp_path):
+    """Made-up arrivals: the second file landed late, so its record carries an older landing time."""
+    landing, out = str(tmp_path / "land"), str(tmp_path / "out")
+    for i, record in enumerate([rec(1, "L1", "$100", 5), rec(2, "L1", "$80", 3)]):
+        spark.createDataFrame([record], LISTING_SIGHTINGS).coalesce(1).write.parquet(f"{landing}/late-{i}")
+        alerts = jobs.price_drop_alerts(spark, landing, out)
+    assert [(r.sighting_id, r.old_price, r.new_price) for r in alerts.collect()] == [(2, 100, 80)]
