@@ -69,15 +69,14 @@ def index_vectors() -> np.ndarray:
 def add_contexts(sums: np.ndarray, index: np.ndarray, slots: np.ndarray) -> None:
     """Add to each word's row the index vectors of the words up to ``REACH`` away from it."""
     for at in range(0, len(slots), BLOCK):
-        low = max(0, at - REACH)
-        near = index[slots[low : at + BLOCK + REACH]].astype(np.int32)
-        running = np.concatenate([np.zeros((1, SIZE), np.int32), np.cumsum(near, axis=0, dtype=np.int32)])
-        here = np.arange(at, min(at + BLOCK, len(slots))) - low
-        around = running[np.minimum(here + REACH + 1, len(near))] - running[np.maximum(here - REACH, 0)] - near[here]
-        words = slots[at : at + BLOCK]
+        end = min(at + BLOCK, len(slots))
+        low, high = max(0, at - REACH), min(len(slots), end + REACH)
+        near = np.pad(index[slots[low:high]], ((REACH - at + low, REACH - high + end), (0, 0)))
+        around = sum(near[shift : shift + end - at] for shift in range(2 * REACH + 1) if shift != REACH)
+        words = slots[at:end]
         order = np.argsort(words, kind="stable")
         first = np.flatnonzero(np.diff(words[order], prepend=-1))
-        sums[words[order][first]] += np.add.reduceat(around[order], first, axis=0)
+        sums[words[order][first]] += np.add.reduceat(around[order], first, axis=0, dtype=np.int32)
 
 
 def word_vectors(texts: DataFrame) -> np.ndarray:
@@ -114,16 +113,18 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
     return table.astype(np.float32)
 
 
-def pool(vectors: np.ndarray, texts: list[str | None]) -> np.ndarray:
-    """Per text: mean and spread of its words' vectors, and the logarithm of its length."""
+def pool(powers: np.ndarray, texts: list[str | None]) -> np.ndarray:
+    """Per text: mean and spread of its words' vectors, and the logarithm of its length.
+
+    A row of ``powers`` holds a word's vector and its squares.
+    """
     slots, counts = word_slots(texts)
     sums = np.zeros((len(texts), 2 * SIZE))
     owner = np.repeat(np.arange(len(texts)), counts)
     for at in range(0, len(slots), BLOCK):
-        part = vectors[slots[at : at + BLOCK]]
         texts_here = owner[at : at + BLOCK]
         first = np.flatnonzero(np.diff(texts_here, prepend=-1))
-        sums[texts_here[first]] += np.add.reduceat(np.hstack([part, part * part]), first, axis=0, dtype=np.float64)
+        sums[texts_here[first]] += np.add.reduceat(powers[slots[at : at + BLOCK]], first, axis=0)
     sums /= np.maximum(counts, 1)[:, None]
     mean, square = sums[:, :SIZE], sums[:, SIZE:]
     return np.hstack([mean, np.sqrt(np.maximum(square - mean**2, 0)), np.log1p(counts)[:, None]]).astype(np.float32)
@@ -182,8 +183,9 @@ def classify(docs: DataFrame, labels: DataFrame, label: str, sample: int = SAMPL
     """
     docs = docs.select("doc_id", "held_out", "text")
     spark = docs.sparkSession
-    vectors = spark.sparkContext.broadcast(word_vectors(docs))
-    pooled = add_text_columns(docs, "text", "features array<float>", lambda texts: [list(pool(vectors.value, texts))])
+    vectors = word_vectors(docs)
+    powers = spark.sparkContext.broadcast(np.hstack([vectors, vectors**2]))
+    pooled = add_text_columns(docs, "text", "features array<float>", lambda texts: [list(pool(powers.value, texts))])
     pooled = checkpointed(pooled)
     rows = labelled_sample(pooled, labels, label, sample).select("features", "label").toPandas()
     inputs = np.array(rows["features"].tolist(), np.float32).reshape(len(rows), 2 * SIZE + 1)

@@ -72,3 +72,16 @@ def test_odd_rows(spark, odd_docs, classify, label):
         assert scored.count() == odd_docs.count()
         assert scored.where("score is null or not score between 0 and 1").isEmpty()
     assert classify(docs.limit(0), labels, label).isEmpty()
+
+
+def test_word_vectors_sum_their_neighbours(monkeypatch):
+    """Also where a block of words ends."""
+    monkeypatch.setattr(quality_classifier, "BLOCK", 7)
+    index, slots = quality_classifier.index_vectors(), np.random.default_rng(1).integers(0, 9, 40)
+    sums = np.zeros((quality_classifier.SLOTS, quality_classifier.SIZE), np.int64)
+    quality_classifier.add_contexts(sums, index, slots)
+    plain = np.zeros_like(sums)
+    for i, slot in enumerate(slots):
+        for j in range(max(0, i - 2), min(len(slots), i + 3)):
+            plain[slot] += index[slots[j]] * (i != j)
+    assert (sums == plain).all()
