@@ -4,7 +4,9 @@ Lines are cut into chunks at places that depend on the lines alone, so the same
 same chunks wherever it stands. Only lines that occur at least twice take part. A chunk ends
 
 * where the next line occurs a different number of times, which sets a passage apart from the text
-  around it and from other passages, and
+  around it,
+* where the next line also occurs after another line or first in a document, which parts passages
+  that stand side by side in one place only, and
 * where a rolling hash over the last two lines hits one value in ``CUT``, so that one changed line
   in a long passage alters the chunk around it and no other.
 
@@ -41,13 +43,15 @@ def join_documents(left: DataFrame, right: DataFrame, how: str = "inner") -> Dat
 def repeated_chunks(lines: DataFrame) -> DataFrame:
     """Chunks of repeated lines: document, ``start``, ``lines`` and a ``chunk`` hash.
 
-    ``lines`` has a row per line: document, ``at`` and ``line`` (a hash).
+    ``lines`` has a row per line: document, ``at``, ``line`` (a hash) and ``above``, the hash of the line
+    before it or 0.
     """
-    counts = checkpointed(lines.groupBy("line").agg(F.count("*").alias("copies")).where("copies > 1"))
+    bound = (F.min("above") == F.max("above")).alias("bound")  # follows the same line everywhere
+    counts = checkpointed(lines.groupBy("line").agg(F.count("*").alias("copies"), bound).where("copies > 1"))
     in_doc = Window.partitionBy(*DOC).orderBy("at")
     before = {name: F.lag(name).over(in_doc) for name in ("at", "copies", "line")}
     follows = (before["at"] == F.col("at") - 1) & (before["copies"] == F.col("copies"))
-    inside = follows & (F.pmod(F.xxhash64(before["line"], "line"), F.lit(CUT)) != 0)
+    inside = follows & F.col("bound") & (F.pmod(F.xxhash64(before["line"], "line"), F.lit(CUT)) != 0)
     repeated = lines.join(counts, "line").withColumn("first", ~F.coalesce(inside, F.lit(False)))
     numbered = repeated.withColumn("number", F.sum(F.col("first").cast("int")).over(in_doc))
     return numbered.groupBy(*DOC, "number").agg(
@@ -62,8 +66,12 @@ def repeated_passages(texts: DataFrame, min_words: int, min_line_words: int) ->
 
     ``texts`` has a row per document: ``DOC`` and ``split``, its lines.
     """
-    lines = texts.select(*DOC, F.posexplode(F.transform("split", lambda line: F.xxhash64(line))).alias("at", "line"))
-    chunks = checkpointed(repeated_chunks(lines.distinct()))
+    hashed = texts.select(*DOC, F.transform("split", lambda line: F.xxhash64(line)).alias("hashes")).distinct()
+    above = lambda at: F.coalesce(F.get("hashes", at - 1), F.lit(0)).alias("above")
+    pairs = F.transform("hashes", lambda line, at: F.struct(line.alias("line"), above(at)))
+    lines = hashed.select(*DOC, F.posexplode(pairs).alias("at", "pair"))
+    lines = lines.select(*DOC, "at", F.col("pair.line").alias("line"), F.col("pair.above").alias("above"))
+    chunks = checkpointed(repeated_chunks(lines))
     first = F.min(F.struct(*DOC, "start")).alias("first")
     copied = chunks.groupBy("chunk").agg(F.count("*").alias("copies"), first).where("copies > 1").drop("copies")
     copies = checkpointed(chunks.join(checkpointed(copied), "chunk"))

@@ -56,6 +56,17 @@ def test_one_long_line_is_a_passage(cleaned):
     assert left[9] == [line("l")]
 
 
+def test_passages_of_different_documents_side_by_side(spark):
+    texts, expected = [], []
+    for i in range(20):
+        one, other = [line(f"{i}a"), line(f"{i}b")], [line(f"{i}c"), line(f"{i}d")]
+        texts += [one, other, [*one, *other, f"end{i}"]]
+        expected += [one, other, [f"end{i}"]]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
+    left = {row.doc_id: row.text.split("\n") for row in dedup_lines(docs).collect()}
+    assert left == dict(enumerate(expected))
+
+
 def test_no_python_in_the_plan(spark, odd_docs):
     plan = remove_passages(odd_docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
