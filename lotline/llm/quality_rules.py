@@ -75,13 +75,15 @@ def fences(measured: DataFrame, min_group: int) -> DataFrame:
     groups = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(share)).alias(name) for name, share in SHARES.items()]
     )
-    small = F.sum(F.when(F.col("n") < min_group, F.col("n"))).over(Window.partitionBy("lang"))
-    level = F.when(F.col("n") >= min_group, 0).when(small >= min_group, 1).otherwise(2)
-    groups = groups.withColumn("level", level).withColumn(
-        "pool", F.struct("level", F.when(F.col("level") < 2, F.col("lang")), F.when(F.col("level") < 1, F.col("source")))
-    )
-    groups = checkpointed(groups)
-    pools = groups.groupBy("pool").agg(*[F.kll_merge_agg_double(name).alias(name) for name in SHARES])
+    in_lang = F.sum("n").over(Window.partitionBy("lang"))
+    level = F.when(F.col("n") >= min_group, 0).when(in_lang >= min_group, 1).otherwise(2)
+    groups = checkpointed(groups.withColumn("level", level))
+    none = F.lit(None).cast("string")
+    lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
+    keys = [(lang, source), (lang, none), (none, none)]
+    pool = F.array(*[F.struct(F.lit(i).alias("level"), a.alias("lang"), b.alias("source")) for i, (a, b) in enumerate(keys)])
+    merged = [F.kll_merge_agg_double(name).alias(name) for name in SHARES]
+    pools = groups.select(F.explode(pool).alias("pool"), *SHARES).groupBy("pool").agg(*merged)
     points = {
         name: F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.1), F.lit(0.5))).alias(name) for name in SHARES
     }
@@ -90,7 +92,7 @@ def fences(measured: DataFrame, min_group: int) -> DataFrame:
         for name, slack in SLACK.items()
     ]
     limits = pools.select("pool", *points.values()).select("pool", *edges)
-    return groups.select("lang", "source", "pool").join(limits, "pool").drop("pool")
+    return groups.select("lang", "source", pool[F.col("level")].alias("pool")).join(limits, "pool").drop("pool")
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:

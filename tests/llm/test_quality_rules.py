@@ -55,6 +55,16 @@ def test_small_groups_share_their_languages_fence(spark):
     assert judged.select("max_symbol_share").distinct().count() <= 2
 
 
+def test_small_groups_do_not_set_their_own_fence(spark):
+    """A small source and a lone document, both full of symbols, beside a large clean source."""
+    marked = lambda i: " ".join(f"w{i}n{k}##" for k in range(80))
+    rows = [(i, prose(i), "en", "news") for i in range(60)] + [(100 + i, marked(i), "en", "junk") for i in range(15)]
+    rows += [(999, marked(999), "fr", "blog"), (998, prose(998), "fr", "news")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {row.doc_id for row in quality_rules.judge_documents(docs, min_group=20).where("kept").collect()}
+    assert kept == {*range(60), 998}
+
+
 def test_odd_rows(odd_docs):
     judged = quality_rules.judge_documents(odd_docs)
     assert judged.count() == odd_docs.count()
