@@ -78,13 +78,13 @@ def letter_matrix(words: list[str]) -> np.ndarray:
 class SubsequenceKernel:
     """Similarity of words to fixed landmark words.
 
-    Up to 127 different letters of the landmarks are told apart; subsequences with any other letter
+    All letters of the landmarks are told apart, in any script; subsequences with any other letter
     have no part in a landmark.
     """
 
     def __init__(self, landmarks: list[str]):
-        self.letter = np.zeros(1 << 16, np.int32)
-        letters = sorted({ord(c) for c in "".join(landmarks) if ord(c) < 1 << 16})[:127]
+        letters = sorted(map(ord, set("".join(landmarks))))
+        self.letter = np.zeros(max(letters, default=0) + 2, np.int32)  # the last place is for all higher letters
         self.letter[letters] = np.arange(1, len(letters) + 1)
         self.row_of = np.zeros(CODES, np.int32)
         found = list(self._subsequences(letter_matrix(landmarks)))
@@ -102,7 +102,7 @@ class SubsequenceKernel:
 
         A code is 0 if one of its letters is in no landmark.
         """
-        ids = self.letter[np.where(rows < 1 << 16, rows, 0)]
+        ids = self.letter[np.minimum(rows, len(self.letter) - 1)]
         width = ids.shape[1] - SPAN
         for places in _GAPS:
             letters = [ids[:, place : place + width] for place in places]

@@ -63,6 +63,14 @@ def test_inserted_characters_keep_most_of_the_similarity():
     assert plain == pytest.approx(1) and 0.05 < gapped < 1 and other == 0
 
 
+def test_scripts_with_many_letters():
+    """Made-up words of 600 Chinese characters and 40 beyond the first 65,536."""
+    letters = [chr(0x4E00 + 7 * i) for i in range(600)] + [chr(0x20000 + i) for i in range(40)]
+    words = ["".join(letters[i : i + 5]) for i in range(0, len(letters), 5)]
+    similar = toxicity.SubsequenceKernel(words).similarities(words)
+    assert similar == pytest.approx(np.eye(len(words)), abs=0.01)
+
+
 @pytest.mark.parametrize("classify, label", [(quality_classifier.classify, "quality"), (toxicity.classify_toxicity, "toxic")])
 def test_odd_rows(spark, odd_docs, classify, label):
     docs = odd_docs.withColumn("held_out", held_out(5, 0))
