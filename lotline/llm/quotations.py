@@ -8,7 +8,8 @@ message that first said it. A reply asks, in this order, for
 1. a message with the words it quotes that itself answers the words quoted one level deeper, which
    tells equal short messages of different conversations apart,
 2. a message with just the words it quotes,
-3. a message with the longest of the quoted lines, where a quotation was shortened.
+3. a message with the longest of the quoted lines, where a quotation was shortened,
+4. the same for the words quoted one level deeper, and so on, where the message answered is missing.
 
 Following the links gives each message its conversation and its place in it. The distance to the
 first message is found by doubling steps, so the number of rounds grows with the logarithm of the
@@ -47,15 +48,16 @@ def passage_key(*passages: list[str]) -> int:
 def message_keys(text: str | None) -> tuple[str, list[int], list[dict]]:
     """A message's own words, the keys it answers to, and the keys it asks for, by rank."""
     levels = split_levels(text)
-    own, quoted, deeper = (levels.get(level, []) for level in range(3))
+    own, quoted = levels.get(0, []), levels.get(1, [])
     said = [line for line in own if line.strip()]
     offers = {passage_key(own, quoted), passage_key(own), *(passage_key([line]) for line in said)} if said else set()
-    asks = []
-    if any(line.strip() for line in quoted):
+    keys = []
+    for level in sorted(levels.keys() - {0}):
+        quoted = levels[level]
         lines = sorted({line for line in quoted if line.strip()}, key=lambda line: (-len(line), line))
-        keys = [passage_key(quoted, deeper), passage_key(quoted), *(passage_key([line]) for line in lines)]
-        asks = [{"rank": rank, "key": key} for rank, key in enumerate(keys)]
-    return "\n".join(own).strip(), list(offers), asks
+        if lines:
+            keys += [passage_key(quoted, levels.get(level + 1, [])), passage_key(quoted), *(passage_key([line]) for line in lines)]
+    return "\n".join(own).strip(), list(offers), [{"rank": rank, "key": key} for rank, key in enumerate(keys)]
 
 
 def conversation_places(links: DataFrame) -> DataFrame:

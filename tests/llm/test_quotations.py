@@ -42,6 +42,16 @@ def test_messages_without_a_known_quotation_begin_conversations(linked):
     assert linked[43].parent_id == 20 and len(linked) == 13
 
 
+def test_a_reply_to_a_missing_message_joins_the_nearest_known_one(spark):
+    rows = [
+        (1, "ann", "Who has the key?"),
+        (2, "bob", "> Who has the key?\nThe porter has it."),
+        (5, "cat", ">>>> Who has the key?\n>>> The porter has it.\n>> A lost answer.\n> Another lost one.\nThanks, all."),
+    ]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, role string, text string")).collect()
+    assert {row.message_id: (row.conversation_id, row.parent_id) for row in found} == {1: (1, None), 2: (1, 1), 5: (1, 2)}
+
+
 def test_long_conversations_and_empty_tables(spark):
     rows = [(i, f"> message {i - 1}\nmessage {i}" if i else "message 0") for i in range(100)]
     messages = spark.createDataFrame([(i, "x", text) for i, text in rows], "message_id long, role string, text string")
