@@ -65,6 +65,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``; none if it doesn't exist."""
+    fs, jpath = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):

@@ -1,8 +1,10 @@
 """Incremental refresh: merge landed listing records into the raw table as they arrive, and
 rebuild the day's clean table after every merge.
 
-Each micro-batch reads table version N and writes version N+1, both named by batch id, so a
-replayed batch rebuilds exactly the same version and a restart continues from the last one.
+The raw table is stored in buckets by car_link. A micro-batch rewrites the buckets that it has
+listings for and makes the table version named by its batch id, so a replayed batch finds its version
+there, and a restart continues from the last one. The clean table is rebuilt only when the merge
+changed a listing of its day.
 The table carries, per listing, the fetch time and id of the record its values came from, so a
 record that lands late replaces the values only if it is newer than what is stored, and the
 first-seen time of a listing the stream inserted can still move earlier. Listings of the
@@ -13,39 +15,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
 from lotline.operators.sightings import is_valid, validation_errors, with_prices
-from lotline.plans.cleaning import clean_frame, day_filter
-from lotline.schemas import LISTING_SIGHTINGS, RAW_COLUMNS
+from lotline.plans.cleaning import clean_frame, day_filter, on_day
+from lotline.schemas import LISTING_SIGHTINGS, RAW_CAR_DATA, RAW_COLUMNS
+from lotline.sources.keyed import BUCKETS, KeyedTable
 from lotline.sources.storage import overwrite_table
-from lotline.streaming.common import read_batches, read_landing, run_until_caught_up, write_batch
+from lotline.streaming.common import read_batches, read_landing, run_until_caught_up, use_rocksdb_state, write_batch
 
 VALUES = ["car_name", "dealer", "price", "mileage"]
-STATE_COLUMNS = [*RAW_COLUMNS, "src_fetched_at", "src_sighting_id", "initial"]
-
-
-def _version(root: str, n: int) -> str:
-    return f"{root.rstrip('/')}/v{n:09d}"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _latest(spark: SparkSession, root: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    found = [
-        int(s.getPath().getName()[1:])
-        for s in fs.listStatus(p)
-        if s.getPath().getName().startswith("v") and fs.exists(s.getPath().suffix("/_SUCCESS"))
+#: The raw table with, per listing, the record its values came from, and whether it was there at first.
+STATE = StructType(
+    [
+        *RAW_CAR_DATA.fields,
+        StructField("src_fetched_at", TimestampNTZType()),
+        StructField("src_sighting_id", LongType()),
+        StructField("initial", BooleanType()),
     ]
-    return max(found) if found else None
+)
 
 
 def merge_batch(table: DataFrame, records: DataFrame) -> DataFrame:
@@ -92,39 +80,39 @@ def incremental_refresh(
     out_dir: str,
     run_date,
     max_files: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge the landing records into the raw table batch by batch; refresh the clean table.
 
     Returns the raw table (its six columns) after the stream has caught up.
     """
     out = out_dir.rstrip("/")
-    tables, clean, quarantine, checkpoint = f"{out}/raw", f"{out}/clean", f"{out}/quarantine", f"{out}/_checkpoint"
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
-    if _latest(spark, tables) is None:
-        initial_state(initial_raw).write.mode("overwrite").parquet(_version(tables, 0))
+    clean, quarantine, checkpoint = f"{out}/clean", f"{out}/quarantine", f"{out}/_checkpoint"
+    use_rocksdb_state(spark)
+    table = KeyedTable(spark, f"{out}/raw", STATE, "car_link", buckets)
+
+    def refresh_clean(raw: DataFrame) -> None:
+        cleaned = clean_frame(day_filter(raw.select(*RAW_COLUMNS), run_date))
+        if not cleaned.isEmpty():
+            overwrite_table(cleaned, clean)
+
+    if table.latest() is None:
+        table.create(initial_state(initial_raw))
+        refresh_clean(initial_raw)
     stream = read_landing(spark, landing_dir, LISTING_SIGHTINGS, max_files).dropDuplicates(["sighting_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = _version(tables, batch_id + 1)
-        previous = _version(tables, batch_id)
-        if not _exists(spark, f"{previous}/_SUCCESS"):
-            previous = _version(tables, _latest(spark, tables))
         batch.persist()
         labelled = batch.withColumn("errors", validation_errors())
         write_batch(labelled.where(F.size("errors") > 0), quarantine, batch_id)
-        merged = merge_batch(spark.read.parquet(previous), batch)
-        merged.write.mode("overwrite").parquet(target)
+        version = table.merge(batch.where(is_valid()), merge_batch, batch_id + 1)
         batch.unpersist()
-        day = day_filter(spark.read.parquet(target).select(*RAW_COLUMNS), run_date)
-        cleaned = clean_frame(day)
-        if not cleaned.isEmpty():
-            overwrite_table(cleaned, clean)
+        changed = table.changes(version - 1, version, RAW_COLUMNS)
+        if not changed.where(on_day("before.ds", run_date) | on_day("after.ds", run_date)).isEmpty():
+            refresh_clean(table.read(version))
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.parquet(_version(tables, _latest(spark, tables))).select(*RAW_COLUMNS)
+    return table.read().select(*RAW_COLUMNS)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
