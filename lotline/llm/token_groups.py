@@ -203,9 +203,9 @@ def similar_sets(docs: DataFrame, described: DataFrame, shingle: int, percent: i
     """Links (``src``, ``dst``) that connect all sets of ``described`` whose similarity is high enough."""
     groups = checkpointed(set_groups(described))
     # One document of each set in a group gives its tokens; the others' texts aren't read again.
-    named = described.select("set", "n_shingles", F.xxhash64("doc_id").alias("holder"))
-    held = named.join(groups.select("set").distinct(), "set")
-    held = checkpointed(held.groupBy("set").agg(F.min("holder").alias("holder"), F.first("n_shingles").alias("size")))
+    holder = F.min(F.xxhash64("doc_id")).alias("holder")
+    held = described.groupBy("set").agg(holder, F.first("n_shingles").alias("size"))
+    held = checkpointed(held.join(groups.select("set").distinct(), "set"))
     texts = possibly_among(docs.select("doc_id", "text"), F.xxhash64("doc_id"), key_filter(held, "holder"))
     packed = add_text_columns(
         texts.select("text"), "text", "set bigint, tokens binary", lambda texts: _packed(texts, shingle)

@@ -14,11 +14,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from lotline.functions import car_brand, car_year
 from lotline.functions.columns import ntz_micros
-from lotline.operators.sightings import is_valid, validation_errors, with_prices
+from lotline.operators.selection import pick_first
+from lotline.operators.sightings import is_valid, priced_sightings, validation_errors, with_prices
 from lotline.plans.dealers import stored_form
 from lotline.schemas import DEALER_RECORDS, LISTING_SIGHTINGS, RAW_CAR_DATA, STORED_DEALERS
+from lotline.sources import latest_version, write_new_version
+from lotline.sources.keyed import KeyedTable
 from lotline.streaming.common import (
     as_ntz,
     event_time,
@@ -250,3 +255,60 @@ def windowed_counts(
     )
     run_until_caught_up(out.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
     return spark.read.parquet(table)
+
+
+DEALS = StructType(
+    [
+        StructField("car_link", StringType()),
+        StructField("sighting_id", LongType()),
+        StructField("price", LongType()),
+        StructField("market_median", DoubleType()),
+        StructField("landed_at", TimestampNTZType()),
+    ]
+)
+
+
+def market_medians(raw_table: DataFrame) -> DataFrame:
+    """Exact median price of the stored listings of each ``brand`` and ``year``."""
+    priced = raw_table.select(car_brand("car_name").alias("brand"), car_year("car_name").alias("year"), "price")
+    priced = priced.where("brand != '' and year is not null and price is not null")
+    return priced.groupBy("brand", "year").agg(F.percentile("price", F.lit(0.5)).alias("market_median"))
+
+
+def deal_alerts(
+    spark: SparkSession,
+    landing_dir: str,
+    raw_table: DataFrame,
+    out_dir: str,
+    great: float = 0.90,
+    max_files: int | None = None,
+) -> DataFrame:
+    """One alert per listing whose price is at most ``great`` times its stored market median.
+
+    An alert names the listing's first deal by landing time, then ``sighting_id``. Alerts are kept in a
+    table by car_link that each micro-batch merges its deals into. A file that comes late can therefore
+    still move a listing's alert to an earlier record, but never raise a second one, and the result does
+    not depend on how the stream is cut into batches. The medians are written once and read by every batch.
+    """
+    table_root, medians_root, checkpoint = _paths(out_dir, "deal_alerts", "market_medians", "_checkpoint")
+    table = KeyedTable(spark, table_root, DEALS, "car_link")
+    if table.latest() is None:
+        write_new_version(market_medians(raw_table), medians_root)
+        table.create(spark.createDataFrame([], DEALS))
+    medians = spark.read.parquet(latest_version(spark, medians_root))
+    landed = priced_sightings(read_landing(spark, landing_dir, LISTING_SIGHTINGS, max_files))
+    landed = landed.withColumns({"brand": car_brand("car_name"), "year": car_year("car_name")})
+    deals = landed.join(medians, ["brand", "year"]).where(F.col("price") <= great * F.col("market_median"))
+
+    def keep_first(known: DataFrame, new: DataFrame) -> DataFrame:
+        columns = DEALS.fieldNames()
+        order = [("landed_at", "asc"), ("sighting_id", "asc")]
+        return pick_first(known.select(*columns).unionByName(new.select(*columns)), ["car_link"], order)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        table.merge(batch, keep_first, batch_id + 1)
+        batch.unpersist()
+
+    run_until_caught_up(deals.writeStream.foreachBatch(merge), checkpoint)
+    return table.read()

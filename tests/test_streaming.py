@@ -129,3 +129,22 @@ def test_a_price_cut_in_a_late_file_raises_an_alert(spark, tmp_path):
         spark.createDataFrame([record], LISTING_SIGHTINGS).coalesce(1).write.parquet(f"{landing}/late-{i}")
         alerts = jobs.price_drop_alerts(spark, landing, out)
     assert [(r.sighting_id, r.old_price, r.new_price) for r in alerts.collect()] == [(2, 100, 80)]
+
+
+def test_deal_alerts_do_not_depend_on_batches(spark, tmp_path):
+    """Made-up arrivals: L1 is a deal from its second record on, L2's first deal lands in a late file."""
+    raw = spark.createDataFrame([(f"R{i}", "2019 Kia Soul", "y", price, 1, T0) for i, price in enumerate([80, 100, 120])], RAW_CAR_DATA)
+    files = [
+        [rec(1, "L1", "$95", 0), rec(2, "L1", "$90", 1), rec(3, "L2", "$70", 5)],
+        [rec(2, "L1", "$90", 1), rec(4, "L1", "$10", 2), rec(5, "L2", "$80", 3), rec(6, "L3", "$1", 4, name="Kia")],
+    ]
+    results = []
+    for name, stops in [("one", [2]), ("restart", [1, 2, 2])]:
+        landing, out, landed = str(tmp_path / f"land-{name}"), str(tmp_path / name), 0
+        for stop in stops:
+            for i in range(landed, stop):
+                spark.createDataFrame(files[i], LISTING_SIGHTINGS).coalesce(1).write.parquet(f"{landing}/{i}")
+            landed = stop
+            alerts = jobs.deal_alerts(spark, landing, raw, out)
+        results.append(sorted((row.car_link, row.sighting_id, row.price, row.market_median) for row in alerts.collect()))
+    assert results[0] == results[1] == [("L1", 2, 90, 100.0), ("L2", 5, 80, 100.0)]
