@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.functions import car_brand, car_year, norm_name, seconds_between, week_start
+from lotline.operators.imputation import grouped_medians
 from lotline.operators.selection import pick_first, pick_latest
 from lotline.operators.sightings import is_valid, priced_sightings, valid_sightings, with_prices
 from lotline.plans.common import PRIVATE_SELLER, has_brand, sightings
 from lotline.plans.market import rate_deals
+from lotline.sources.storage import checkpointed
 
 ENDED_AFTER_DAYS = 7
 DAY_SECONDS = 86_400.0
@@ -75,11 +77,10 @@ def link_lifecycle(s: DataFrame) -> DataFrame:
 
 
 def _turnover(lifecycle: DataFrame, key: str) -> DataFrame:
-    return lifecycle.groupBy(key).agg(
-        F.count("*").alias("listings"),
-        F.count_if("ended").alias("ended"),
-        F.percentile(F.when(F.col("ended"), F.col("market_days")), F.lit(0.5)).alias("median_days"),
-    )
+    """Counts and median days per ``key``. Days hardly repeat, so the median is found without a sort in memory."""
+    life = checkpointed(lifecycle.select(key, "ended", F.when(F.col("ended"), F.col("market_days")).alias("days")))
+    counts = life.groupBy(key).agg(F.count("*").alias("listings"), F.count_if("ended").alias("ended"))
+    return counts.join(grouped_medians(life, [key], "days", "median_days"), key, "left")
 
 
 def brand_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
