@@ -17,15 +17,19 @@ from lotline.schemas import STORED_DEALERS
 from lotline.sources import append_table, work_dir
 
 # Latest snapshot, latest fetch, smallest title; rows still tied (a retried fetch that differs)
-# prefer a readable score, then the smallest score text, so the choice never depends on order.
-TIE_BREAK = [("no_score", "asc"), ("score_text", "asc")]
+# prefer a readable score, then any score text, then the smallest values, so the choice never depends
+# on the order of arrival.
+TIES = ["no_score", "no_score_text", "score_text", "amenities", "dealer_type", "distance_mi"]
+TIE_BREAK = [(name, "asc") for name in TIES]
 CURRENT_ORDER = [("snapshot_date", "desc"), ("fetched_at", "desc"), ("title", "asc"), *TIE_BREAK]
 DEALER_COLUMNS = ["title", "score", "amenities", "dealer_type", "distance_mi", "snapshot_date"]
 
 
 def with_score(records: DataFrame) -> DataFrame:
     score = score_to_double("score_text")
-    return records.withColumns({"score": score, "no_score": score.isNull()})
+    return records.withColumns(
+        {"score": score, "no_score": score.isNull(), "no_score_text": F.col("score_text").isNull()}
+    )
 
 
 def current_dealers(records: DataFrame, columns: list[str] | None = None) -> DataFrame:

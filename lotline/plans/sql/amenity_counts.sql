@@ -6,7 +6,7 @@ WITH d AS (
 ),
 cur AS (
   SELECT * FROM d
-  QUALIFY row_number() OVER (PARTITION BY link ORDER BY snapshot_date DESC, fetched_at DESC, title ASC, score IS NULL, score_text) = 1
+  QUALIFY row_number() OVER (PARTITION BY link ORDER BY snapshot_date DESC, fetched_at DESC, title ASC, score IS NULL, score_text NULLS LAST, amenities, dealer_type, distance_mi) = 1
 ),
 a AS (SELECT DISTINCT link, unnest(amenities) AS amenity FROM cur)
 SELECT amenity, count(*) AS dealers FROM a GROUP BY amenity

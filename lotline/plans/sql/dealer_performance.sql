@@ -6,7 +6,7 @@ WITH d AS (
 ),
 cur AS (
   SELECT * FROM d
-  QUALIFY row_number() OVER (PARTITION BY link ORDER BY snapshot_date DESC, fetched_at DESC, title ASC, score IS NULL, score_text) = 1
+  QUALIFY row_number() OVER (PARTITION BY link ORDER BY snapshot_date DESC, fetched_at DESC, title ASC, score IS NULL, score_text NULLS LAST, amenities, dealer_type, distance_mi) = 1
 ),
 stock AS (SELECT lower(regexp_replace(regexp_replace(dealer, '^[ \x{00A0}]+|[ \x{00A0}]+$', '', 'g'), '[ \x{00A0}]+', ' ', 'g')) AS name, count(*) AS listings, quantile_cont(price, 0.5) AS median_price
           FROM raw_car_data WHERE dealer IS NOT NULL GROUP BY 1)

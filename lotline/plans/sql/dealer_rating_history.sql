@@ -6,11 +6,11 @@ WITH d AS (
 ),
 cur AS (
   SELECT * FROM d
-  QUALIFY row_number() OVER (PARTITION BY link ORDER BY snapshot_date DESC, fetched_at DESC, title ASC, score IS NULL, score_text) = 1
+  QUALIFY row_number() OVER (PARTITION BY link ORDER BY snapshot_date DESC, fetched_at DESC, title ASC, score IS NULL, score_text NULLS LAST, amenities, dealer_type, distance_mi) = 1
 ),
 w AS (
   SELECT * FROM d
-  QUALIFY row_number() OVER (PARTITION BY link, snapshot_date ORDER BY fetched_at DESC, title ASC, score IS NULL, score_text) = 1
+  QUALIFY row_number() OVER (PARTITION BY link, snapshot_date ORDER BY fetched_at DESC, title ASC, score IS NULL, score_text NULLS LAST, amenities, dealer_type, distance_mi) = 1
 ),
 r AS (SELECT link, snapshot_date, score FROM w WHERE score IS NOT NULL)
 SELECT *, lag(score) OVER (PARTITION BY link ORDER BY snapshot_date) AS prev_score,
