@@ -2,9 +2,11 @@
 
 Random indexing: every word has a fixed, sparse index vector of +1 and -1, drawn from its hash. The
 vector of a word is the sum of the index vectors of its neighbours over the whole corpus, so words
-in similar company get similar vectors, without a matrix of all pairs. Words are hashed to
-``SLOTS`` rows, which bounds the table at a few MB whatever the vocabulary; sums of integers make
-the result independent of the order in which tasks finish.
+in similar company get similar vectors, without a matrix of all pairs. A table of ``SLOTS`` rows, a few
+MB whatever the vocabulary, holds the vectors: one hash of a word leads to the row of the first half of
+its vector, another one to that of the second. Words that share one row hardly ever share both, so a
+rare word is never taken for a frequent one. Sums of integers and gaps between texts make the result
+independent of how rows are split among tasks and of the order in which these finish.
 
 A document is the mean and the spread of its words' vectors: the mean tells what it is made of,
 the spread how much its words vary. A network with one hidden layer learns from a bounded sample
@@ -28,9 +30,12 @@ from lotline.llm.texts import add_text_columns, slices
 from lotline.sources.storage import checkpointed
 from lotline.sources.tables import read_table
 
+#: Rows for each half of the word vectors.
 SLOT_BITS = 15
-SLOTS = 1 << SLOT_BITS
+HALVES = 2
+SLOTS = HALVES << SLOT_BITS
 SIZE = 32
+WIDTH = SIZE // HALVES
 REACH = 2
 #: Words handled at a time; bounds a worker's memory.
 BLOCK = 1 << 16
@@ -42,7 +47,7 @@ _KIND = np.array([0 if b in b" \t\n\v\f\r" else 1 if chr(b).isalnum() or b > 127
 
 
 def word_slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of all words in order, and the number of words of each text.
+    """For each half, the slots of all words in order; and the number of words of each text.
 
     A word is a run of letters and digits or a run of symbols: ``end.***`` has two.
     """
@@ -54,15 +59,17 @@ def word_slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     ends = edges[kinds[edges - 1] > 0]
     stops = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1)
     counts = np.diff(np.searchsorted(starts, stops, "right"), prepend=0)
-    return (run_hashes(data, starts, ends) >> np.uint64(64 - SLOT_BITS)).astype(np.int64), counts
+    hashes = run_hashes(data, starts, ends)
+    bits = [hashes << np.uint64(half * SLOT_BITS) >> np.uint64(64 - SLOT_BITS) for half in range(HALVES)]
+    return np.array([part.astype(np.int64) + (half << SLOT_BITS) for half, part in enumerate(bits)]), counts
 
 
 def index_vectors() -> np.ndarray:
-    """For each slot, four entries of +1 or -1 at random places."""
+    """For each slot, two entries of +1 or -1 at random places; the last row, for gaps, is empty."""
     random = np.random.default_rng(11)
-    vectors = np.zeros((SLOTS, SIZE), np.int8)
-    places = np.argsort(random.random((SLOTS, SIZE)), axis=1)[:, :4]
-    np.put_along_axis(vectors, places, random.choice(np.array([-1, 1], np.int8), (SLOTS, 4)), axis=1)
+    vectors = np.zeros((SLOTS + 1, WIDTH), np.int8)
+    places = np.argsort(random.random((SLOTS, WIDTH)), axis=1)[:, :2]
+    np.put_along_axis(vectors[:SLOTS], places, random.choice(np.array([-1, 1], np.int8), (SLOTS, 2)), axis=1)
     return vectors
 
 
@@ -79,19 +86,26 @@ def add_contexts(sums: np.ndarray, index: np.ndarray, slots: np.ndarray) -> None
         sums[words[order][first]] += np.add.reduceat(around[order], first, axis=0, dtype=np.int32)
 
 
+def spaced(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``slots`` with gaps between texts, so that no text's end is in the company of the next one's start."""
+    return np.insert(slots, np.repeat(np.cumsum(counts)[:-1], REACH), SLOTS)
+
+
 def word_vectors(texts: DataFrame) -> np.ndarray:
-    """One vector of unit length per slot, from all rows of the column ``text``.
+    """One half vector of unit length per slot, from all rows of the column ``text``.
 
     Each task sums its own table, and the tables are added in ``SLOTS / 1024`` groups.
     """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, sums = index_vectors(), np.zeros((SLOTS, SIZE), np.int64)
+        index, sums = index_vectors(), np.zeros((SLOTS + 1, WIDTH), np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                add_contexts(sums, index, word_slots(part.column("text").to_pylist())[0])
+                halves, counts = word_slots(part.column("text").to_pylist())
+                for slots in halves:
+                    add_contexts(sums, index, spaced(slots, counts))
         if sums.any():
-            bands = [band.tobytes() for band in np.split(sums, SLOTS // 1024)]
+            bands = [band.tobytes() for band in np.split(sums[:SLOTS], SLOTS // 1024)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(len(bands)), pa.int32()), pa.array(bands, pa.binary())], names=["band", "sums"]
             )
@@ -105,10 +119,10 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
 
     schema = "band int, sums binary"
     parts = texts.select(F.col("text").cast("string")).mapInArrow(contexts, schema)
-    table = np.zeros((SLOTS // 1024, 1024 * SIZE))
+    table = np.zeros((SLOTS // 1024, 1024 * WIDTH))
     for row in parts.repartition("band").mapInPandas(add, schema).collect():
         table[row.band] = np.frombuffer(row.sums, np.int64)
-    table = table.reshape(SLOTS, SIZE)
+    table = table.reshape(SLOTS, WIDTH)
     table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)
     return table.astype(np.float32)
 
@@ -116,17 +130,18 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
 def pool(powers: np.ndarray, texts: list[str | None]) -> np.ndarray:
     """Per text: mean and spread of its words' vectors, and the logarithm of its length.
 
-    A row of ``powers`` holds a word's vector and its squares.
+    A row of ``powers`` holds half a word's vector and its squares.
     """
-    slots, counts = word_slots(texts)
-    sums = np.zeros((len(texts), 2 * SIZE))
+    halves, counts = word_slots(texts)
+    sums = np.zeros((HALVES, len(texts), 2 * WIDTH))
     owner = np.repeat(np.arange(len(texts)), counts)
-    for at in range(0, len(slots), BLOCK):
+    for at in range(0, len(owner), BLOCK):
         texts_here = owner[at : at + BLOCK]
         first = np.flatnonzero(np.diff(texts_here, prepend=-1))
-        sums[texts_here[first]] += np.add.reduceat(powers[slots[at : at + BLOCK]], first, axis=0)
+        for half, slots in enumerate(halves):
+            sums[half, texts_here[first]] += np.add.reduceat(powers[slots[at : at + BLOCK]], first, axis=0)
     sums /= np.maximum(counts, 1)[:, None]
-    mean, square = sums[:, :SIZE], sums[:, SIZE:]
+    mean, square = np.hstack(sums[:, :, :WIDTH]), np.hstack(sums[:, :, WIDTH:])
     return np.hstack([mean, np.sqrt(np.maximum(square - mean**2, 0)), np.log1p(counts)[:, None]]).astype(np.float32)
 
 

@@ -61,47 +61,50 @@ def message_keys(text: str | None) -> tuple[str, list[int], list[dict]]:
 
 
 def conversation_places(links: DataFrame) -> DataFrame:
-    """``message_id``, ``conversation_id`` (its first message) and ``turn`` (replies since then).
+    """``row``, ``first`` (the first row of its conversation) and ``turn`` (replies since then).
 
-    ``links`` has one row per message: ``message_id`` and ``parent_id``, an earlier message or null.
+    ``links`` has one entry per message: ``row`` and ``parent``, the row it answers, or null.
     """
-    steps = F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("bigint")
-    places = links.select("message_id", F.coalesce("parent_id", "message_id").alias("up"), steps.alias("turn"))
+    steps = F.when(F.col("parent").isNull(), 0).otherwise(1).cast("bigint")
+    places = links.select("row", F.coalesce("parent", "row").alias("up"), steps.alias("turn"))
     known, open_places = places.where("turn = 0"), places.where("turn > 0")
     while True:  # a place is open until it points to the first message
         above = known.unionByName(open_places)
-        above = above.select(F.col("message_id").alias("up"), F.col("up").alias("further"), F.col("turn").alias("more"))
+        above = above.select(F.col("row").alias("up"), F.col("up").alias("further"), F.col("turn").alias("more"))
         moved = checkpointed(open_places.join(above, "up"))
-        step = moved.select("message_id", F.col("further").alias("up"), (F.col("turn") + F.col("more")).alias("turn"), "more")
+        step = moved.select("row", F.col("further").alias("up"), (F.col("turn") + F.col("more")).alias("turn"), "more")
         known = known.unionByName(step.where("more = 0").drop("more"))
         open_places = step.where("more > 0").drop("more")
         if open_places.isEmpty():
-            return known.withColumnRenamed("up", "conversation_id")
+            return known.withColumnRenamed("up", "first")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """One row per message: ``conversation_id``, ``turn``, ``message_id``, ``parent_id``, ``role`` and
     ``text`` without quotations.
 
-    ``messages`` needs ``message_id`` (a number that rises with time), ``role`` and ``text``. Where several
-    messages match equally well, the earliest is the original. Messages that quote nothing known,
-    null and empty ones begin conversations of their own. Of rows that repeat a ``message_id``, the one
-    with the least text counts; rows without one are left out.
+    ``messages`` needs ``message_id`` (of any type whose order is that of time), ``role`` and ``text``.
+    Where several messages match equally well, the earliest is the original. Messages that quote nothing
+    known, null and empty ones begin conversations of their own. Rows that repeat a ``message_id`` are
+    messages of their own. Those without one can't be put in order: each is returned as a conversation of
+    one message, whose ``conversation_id`` is null.
     """
-    rows = messages.where(F.col("message_id").isNotNull()).groupBy(F.col("message_id").cast("bigint").alias("message_id"))
-    once = rows.agg(F.min(F.struct("text", "role")).alias("row")).select("message_id", "row.role", "row.text")
     columns = "own string, offers array<bigint>, asks array<struct<rank:int,key:bigint>>"
-    parsed = checkpointed(add_text_columns(once, "text", columns, lambda texts: list(zip(*map(message_keys, texts)))))
-
-    said = parsed.select("message_id", F.explode("offers").alias("key"))
-    originals = said.groupBy("key").agg(F.min("message_id").alias("parent_id"))
-    asked = parsed.select("message_id", F.inline("asks"))
-    found = asked.join(originals, "key").where(F.col("parent_id") < F.col("message_id"))
-    parents = found.groupBy("message_id").agg(F.min(F.struct("rank", "parent_id")).alias("best"))
-    links = parsed.select("message_id").join(parents, "message_id", "left")
-    links = checkpointed(links.select("message_id", F.col("best.parent_id").alias("parent_id")))
+    rows = messages.select("message_id", "role", "text", F.monotonically_increasing_id().alias("row"))
+    parsed = checkpointed(add_text_columns(rows, "text", columns, lambda texts: list(zip(*map(message_keys, texts)))))
+
+    # Time, then the row's number, so that messages with one id stand in a fixed order.
+    placed = parsed.where(F.col("message_id").isNotNull()).withColumn("at", F.struct("message_id", "row"))
+    originals = placed.select("at", F.explode("offers").alias("key")).groupBy("key").agg(F.min("at").alias("said"))
+    asked = placed.select("at", F.inline("asks"))
+    found = asked.join(checkpointed(originals), "key").where("said < at")
+    parents = found.groupBy("at").agg(F.min(F.struct("rank", "said")).alias("best"))
+    parents = parents.select(F.col("at.row").alias("row"), F.col("best.said.row").alias("parent"), F.col("best.said.message_id").alias("parent_id"))
+    links = checkpointed(parsed.select("row", "message_id").join(parents, "row", "left"))
+    names = links.select(F.col("row").alias("first"), F.col("message_id").alias("conversation_id"))
+    places = conversation_places(links.select("row", "parent")).join(names, "first")
     return (
-        parsed.join(links, "message_id")
-        .join(conversation_places(links), "message_id")
+        parsed.join(links.drop("message_id"), "row")
+        .join(places, "row")
         .select("conversation_id", "turn", "message_id", "parent_id", "role", F.col("own").alias("text"))
     )

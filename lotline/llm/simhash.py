@@ -186,7 +186,7 @@ def near_components(printed: DataFrame, max_bits: int) -> DataFrame:
     prints = prints.join(groups, "fingerprint", "left")
     prints = checkpointed(prints.withColumn("component", F.coalesce("component", "fingerprint")))
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")).alias("first")
-    firsts = prints.groupBy("component").agg(first)
+    firsts = checkpointed(prints.groupBy("component").agg(first))  # so that a large component can be split
     return prints.join(firsts, "component").select(
         "fingerprint", F.col("first.first_id").alias("component_id"), F.col("first.fingerprint").alias("keeper")
     )

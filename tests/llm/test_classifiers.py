@@ -86,10 +86,24 @@ def test_word_vectors_sum_their_neighbours(monkeypatch):
     """Also where a block of words ends."""
     monkeypatch.setattr(quality_classifier, "BLOCK", 7)
     index, slots = quality_classifier.index_vectors(), np.random.default_rng(1).integers(0, 9, 40)
-    sums = np.zeros((quality_classifier.SLOTS, quality_classifier.SIZE), np.int64)
+    sums = np.zeros((quality_classifier.SLOTS, quality_classifier.WIDTH), np.int64)
     quality_classifier.add_contexts(sums, index, slots)
     plain = np.zeros_like(sums)
     for i, slot in enumerate(slots):
         for j in range(max(0, i - 2), min(len(slots), i + 3)):
             plain[slot] += index[slots[j]] * (i != j)
     assert (sums == plain).all()
+
+
+def test_word_vectors_do_not_depend_on_how_rows_are_split(spark):
+    choose = random.Random(8)
+    texts = spark.createDataFrame([(prose(choose, choose.randint(0, 9)),) for _ in range(60)] + [(None,)], "text string")
+    together, apart = (quality_classifier.word_vectors(texts.repartition(n)) for n in (1, 9))
+    assert together.any() and (together == apart).all()
+
+
+def test_words_that_share_one_half_differ_in_the_other():
+    words = [f"w{i}" for i in range(40_000)]
+    first, second = quality_classifier.word_slots([" ".join(words)])[0]
+    assert len(set(first)) < len(words) // 1.5
+    assert len(set(zip(first, second))) > 0.999 * len(words)

@@ -48,3 +48,12 @@ def test_odd_rows(spark, folder, odd_docs):
             result = stage(spark, docs, folder)
             assert result.columns == docs.columns
             result.count()
+
+
+def test_long_benchmark_passages_leave_long_documents(spark, tmp_path):
+    """One item of 100 words in 3,000 made-up ones, and one of 20, which is too little to count."""
+    item, short, own = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in (("i", 100), ("s", 20), ("o", 3000)))
+    spark.createDataFrame([("1", item), ("2", short)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, f"{own} {item} end"), (2, f"{own} {short} end")], "doc_id long, text string")
+    left = {row.doc_id: row.text.split() for row in corpus_pipeline.remove_benchmark_passages(spark, docs, str(tmp_path)).collect()}
+    assert left == {1: [*own.split(), "end"], 2: [*own.split(), *short.split(), "end"]}

@@ -39,7 +39,20 @@ def test_a_shortened_quotation_is_enough(linked):
 
 def test_messages_without_a_known_quotation_begin_conversations(linked):
     assert all(linked[i].turn == 0 and linked[i].conversation_id == i for i in (40, 41, 42))
-    assert linked[43].parent_id == 20 and len(linked) == 13
+    assert linked[43].parent_id == 20
+
+
+def test_no_message_is_lost(linked):
+    """One without an id is a conversation of its own."""
+    assert len(linked) == 14
+    assert (linked[None].conversation_id, linked[None].turn, linked[None].parent_id) == (None, 0, None)
+
+
+def test_repeated_ids_are_messages_of_their_own(spark):
+    rows = [(1, "ann", "Who has the key?"), (1, "bob", "Who took the map?"), (2, "cat", "> Who took the map?\nI did."), (2, "cat", "> Who took the map?\nI did.")]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, role string, text string")).collect()
+    assert sorted((row.message_id, row.role, row.parent_id, row.turn) for row in found if row.message_id == 2) == [(2, "cat", 1, 1)] * 2
+    assert len(found) == 4
 
 
 def test_a_reply_to_a_missing_message_joins_the_nearest_known_one(spark):
