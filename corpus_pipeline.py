@@ -34,8 +34,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages of ``benchmark`` items that contaminate them."""
-    return decontaminate(docs, read_table(spark, tables_dir, "benchmark"))
+    """Documents without the passages of ``benchmark`` items that contaminate them.
+
+    In a long document a whole item may be a small part; a passage of over 50 words counts anyway.
+    """
+    return decontaminate(docs, read_table(spark, tables_dir, "benchmark"), max_words=50)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
