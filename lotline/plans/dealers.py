@@ -43,14 +43,15 @@ def dealer_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_dealers(dealer_records(spark, tables_dir)).select("link", *DEALER_COLUMNS)
 
 
+def rated_snapshots(records: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per dealer link and weekly snapshot in which it has a rating, with ``columns``."""
+    order = [("fetched_at", "desc"), ("title", "asc"), *TIE_BREAK]
+    return pick_first(with_score(records), ["link", "snapshot_date"], order, columns).where(F.col("score").isNotNull())
+
+
 def dealer_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each dealer's rating per weekly snapshot and its change from the previous rated one."""
-    per_week = pick_first(
-        with_score(dealer_records(spark, tables_dir)),
-        ["link", "snapshot_date"],
-        [("fetched_at", "desc"), ("title", "asc"), *TIE_BREAK],
-        ["score"],
-    ).where(F.col("score").isNotNull())
+    per_week = rated_snapshots(dealer_records(spark, tables_dir), ["score"])
     prev = F.lag("score").over(Window.partitionBy("link").orderBy("snapshot_date"))
     return per_week.withColumn("prev_score", prev).withColumn("change", F.col("score") - F.col("prev_score"))
 

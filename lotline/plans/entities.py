@@ -19,13 +19,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.functions import norm_name
+from lotline.functions import norm_name, seconds_between
 from lotline.operators.graph import connected_components
 from lotline.operators.sequence import running_sum, with_previous
 from lotline.plans.common import PRIVATE_SELLER, dealer_records, sightings
-from lotline.operators.sightings import current_states
+from lotline.operators.sightings import current_states, valid_sightings
+from lotline.sources.storage import checkpointed
 
 RELIST_MILES = 500
+RELIST_DAYS = 30
+DAY_SECONDS = 86_400.0
 BAND_MILES = 5_000
 MIN_NAME_LENGTH = 8
 MAX_EDITS = 2
@@ -50,6 +53,66 @@ def relisted_vehicle_clusters(spark: SparkSession, tables_dir: str, max_gap: int
     return clustered.select("car_link", "cluster_id", "cluster_size")
 
 
+def listing_spans(sightings_: DataFrame) -> DataFrame:
+    """Each listing's first and last valid record, and its least listing time."""
+    valid = valid_sightings(sightings_)
+    at = [F.col("fetched_at"), F.col("sighting_id")]
+    first = F.min(F.struct(*at, "price", "mileage")).alias("first")
+    last = F.max(F.struct(*at, "price", "mileage", norm_name("car_name").alias("t"), norm_name("dealer").alias("d")))
+    return valid.groupBy("car_link").agg(first, last.alias("last"), F.min("listed_at").alias("listed_at"))
+
+
+def heirs(spans: DataFrame, max_gap: int, max_days: int) -> DataFrame:
+    """``car_link`` and ``heir``, the listing that continues it; both at most once.
+
+    A listing is looked for only among those of equal title and seller that begin in the same or the next
+    period of ``max_days`` and band of ``max_gap`` miles, so one seller's many like cars are never paired.
+    """
+    period = max_days * DAY_SECONDS
+    days = lambda at: F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), at) / period)
+    miles = lambda mileage: F.floor(mileage / (max_gap + 1))
+    or_next = lambda value: F.explode(F.array(value, value + 1))
+    ended = spans.select("car_link", "last.t", "last.d", F.col("last.fetched_at").alias("ended"), F.col("last.mileage").alias("left"))
+    ended = ended.withColumn("period", or_next(days("ended"))).withColumn("band", or_next(miles(F.col("left"))))
+    begun = spans.select(
+        F.col("car_link").alias("heir"), "last.t", "last.d", F.col("first.fetched_at").alias("begun"), F.col("first.mileage").alias("came")
+    )
+    begun = begun.withColumns({"period": days("begun"), "band": miles(F.col("came"))})
+    wait = seconds_between("ended", "begun")
+    fits = (wait > 0) & (wait <= period) & (F.col("came") - F.col("left")).between(0, max_gap)
+    pairs = ended.join(begun, ["t", "d", "period", "band"]).where(fits)
+    next_ones = pairs.groupBy("car_link", "ended").agg(F.min(F.struct("begun", "heir"))["heir"].alias("heir"))
+    seen_last = F.min(F.struct(seconds_between("ended", F.lit("1970-01-01").cast("timestamp_ntz")), "car_link"))
+    return next_ones.groupBy("heir").agg(seen_last["car_link"].alias("car_link")).select("car_link", "heir")
+
+
+def vehicle_sale_history(
+    spark: SparkSession, tables_dir: str, max_gap: int = RELIST_MILES, max_days: int = RELIST_DAYS
+) -> DataFrame:
+    """One row per vehicle: how long it has been for sale, its first and its last price.
+
+    A listing continues an ended one if title and seller are the same, it begins at most ``max_days``
+    later, and the car has gone at most ``max_gap`` miles since. A vehicle is a chain of such listings,
+    named by the first one.
+    """
+    spans = checkpointed(listing_spans(sightings(spark, tables_dir)))
+    links = checkpointed(heirs(spans, max_gap, max_days).select(F.col("car_link").alias("src"), F.col("heir").alias("dst")))
+    chains = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
+    named = spans.join(chains.withColumnRenamed("id", "car_link"), "car_link", "left")
+    vehicles = named.groupBy(F.coalesce("component", "car_link")).agg(
+        F.min(F.struct("first", "car_link", "listed_at")).alias("began"), F.max("last").alias("last"), F.count("*").alias("listings")
+    )
+    return vehicles.select(
+        "began.car_link",
+        "listings",
+        "began.listed_at",
+        F.col("last.fetched_at").alias("last_seen"),
+        (seconds_between("began.listed_at", "last.fetched_at") / DAY_SECONDS).alias("days_for_sale"),
+        F.col("began.first.price").alias("first_price"),
+        F.col("last.price").alias("last_price"),
+    )
+
+
 def deletion_variants(names: DataFrame, max_deletions: int = MAX_EDITS) -> DataFrame:
     """(name, variant) for every string obtained from ``name`` by deleting up to
     ``max_deletions`` code points, the name itself included."""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from lotline.functions import car_brand, car_year, norm_name, week_start
 from lotline.operators.selection import pick_latest
 from lotline.operators.sightings import priced_sightings, valid_sightings
-from lotline.plans.common import PRIVATE_SELLER, has_brand, priced_states, sightings, states_with_features
+from lotline.plans.common import PRIVATE_SELLER, dealer_records, has_brand, priced_states, sightings, states_with_features
+from lotline.plans.dealers import rated_snapshots
 
 BAND_MILES = 25_000
 
@@ -200,3 +201,27 @@ def comparable_listings(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
         F.col("c.diff").alias("mileage_diff"),
         F.col("c.price").alias("comparable_price"),
     )
+
+
+def rating_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price level against the week's market by the rating the seller had then, in bands of half a point.
+
+    A rating holds from its snapshot up to the next one. Sellers are matched to dealer profiles by name, so
+    a name that several profiles share counts for each of them.
+    """
+    states = weekly_states(spark, tables_dir).select("week", "name", "brand", "year", "price")
+    market = states.groupBy("week", "brand", "year").agg(F.percentile("price", F.lit(0.5)).alias("market"))
+    offers = states.where((F.col("name") != PRIVATE_SELLER) & (F.col("price") > 0))
+    offers = offers.join(market.where("market <> 0"), ["week", "brand", "year"])
+
+    rated = rated_snapshots(dealer_records(spark, tables_dir), ["score", "title"])
+    until = F.lead("snapshot_date").over(Window.partitionBy("link").orderBy("snapshot_date"))
+    rated = rated.select("link", norm_name("title").alias("name"), "score", "snapshot_date", until.alias("until"))
+    weeks = F.broadcast(states.select("week").distinct())  # one row per week
+    holds = (F.col("snapshot_date") <= F.col("week")) & (F.col("until").isNull() | (F.col("week") < F.col("until")))
+    ratings = rated.join(weeks, holds).select("week", "name", "link", (F.floor(F.col("score") * 2) / 2).alias("band"))
+    return offers.join(ratings, ["week", "name"]).groupBy("band").agg(
+        F.count_distinct("link").alias("dealers"),
+        F.count("*").alias("offers"),
+        F.exp(F.avg(F.ln(F.col("price") / F.col("market")))).alias("price_level"),
+    )
