@@ -5,10 +5,16 @@ every document is measured once; mergeable KLL quantile sketches then describe e
 language and source, and a document fails when one of its measures lies far outside what is
 usual for its own group.
 
-A group's fence is its median plus ``SPREADS`` times the distance from its lower decile to the
-median, at least the measure's slack. Both points lie in the clean half of a group, so junk
-moves the fence only once it is the majority. Groups of fewer than ``min_group`` documents are
-judged by their language's merged sketch, and rare languages by that of all documents.
+Each measure is a rate with one added to both of its counts, (symbols + 1) / (characters + 1) say. So
+a source without any symbols still has a spread of rates, which comes from the lengths of its texts.
+A group's fence lies ``SPREADS`` times as far above its median as its lower decile lies below, in
+ratios. Both points lie in the clean half of a group, so junk moves the fence only once it is the
+majority. Copies of one text may make up most of a group and leave it no spread; a group's spread
+therefore counts as at least half of the average one. No limit is fixed in advance. What is
+held against the fence is a document's count less its standard error, so one symbol is never too many.
+
+Groups of fewer than ``min_group`` documents are judged by their language's merged sketch, and rare
+languages by that of all documents.
 """
 
 from __future__ import annotations
@@ -26,9 +32,7 @@ from lotline.sources.tables import read_table
 SYMBOLS = "#*$%&|<>"
 MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_lines bigint, n_dup_lines bigint, n_repeat_words bigint"
 
-SPREADS = 6.0
-#: Measure -> least distance between the median and the fence.
-SLACK = {"symbol_share": 0.05, "dup_line_share": 0.4, "repeat_share": 0.35, "word_length": 4.0}
+SPREADS = 3.0
 
 
 def measure(text: str | None) -> tuple[int, ...]:
@@ -56,24 +60,36 @@ def measure(text: str | None) -> tuple[int, ...]:
     return n, len(text or "") - spaces, symbols, len(lines), len(lines) - len(set(lines)), repeated
 
 
-#: What is held against a fence, computed from the counts.
-SHARES = {
-    "symbol_share": "n_symbols / greatest(word_chars, 1)",
-    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
-    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
-    "word_length": "word_chars / greatest(n_words, 1)",
+#: Rate -> the two counts that it divides.
+RATES = {
+    "symbol_rate": ("n_symbols", "word_chars"),
+    "dup_line_rate": ("n_dup_lines", "n_lines"),
+    "repeat_rate": ("n_repeat_words", "n_words"),
+    "word_length": ("word_chars", "n_words"),
 }
 
 
+def smoothed(name: str) -> Column:
+    """One of the ``RATES`` with one added to both counts."""
+    part, whole = RATES[name]
+    return (F.col(part) + 1) / (F.col(whole) + 1)
+
+
+def certain(name: str) -> Column:
+    """One of the ``RATES`` with its first count lowered by that count's standard error."""
+    part, whole = RATES[name]
+    return (F.col(part) - F.sqrt(part)) / (F.col(whole) + 1)
+
+
 def measure_documents(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     """The columns of ``docs``, without ``text`` unless kept, followed by ``MEASURES``."""
     return add_text_columns(docs, "text", MEASURES, lambda texts: list(zip(*map(measure, texts))), keep_text)
 
 
 def fences(measured: DataFrame, min_group: int) -> DataFrame:
-    """Upper fence of every share for each (lang, source), null keys included."""
+    """Upper fence of every rate for each (lang, source), null keys included."""
     groups = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(share)).alias(name) for name, share in SHARES.items()]
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(smoothed(name)).alias(name) for name in RATES]
     )
     in_lang = F.sum("n").over(Window.partitionBy("lang"))
     level = F.when(F.col("n") >= min_group, 0).when(in_lang >= min_group, 1).otherwise(2)
@@ -82,17 +98,19 @@ def fences(measured: DataFrame, min_group: int) -> DataFrame:
     lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
     keys = [(lang, source), (lang, none), (none, none)]
     pool = F.array(*[F.struct(F.lit(i).alias("level"), a.alias("lang"), b.alias("source")) for i, (a, b) in enumerate(keys)])
-    merged = [F.kll_merge_agg_double(name).alias(name) for name in SHARES]
-    pools = groups.select(F.explode(pool).alias("pool"), *SHARES).groupBy("pool").agg(*merged)
-    points = {
-        name: F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.1), F.lit(0.5))).alias(name) for name in SHARES
-    }
-    edges = [
-        (F.col(name)[1] + F.greatest(SPREADS * (F.col(name)[1] - F.col(name)[0]), F.lit(slack))).alias(f"max_{name}")
-        for name, slack in SLACK.items()
+    merged = [F.kll_merge_agg_double(name).alias(name) for name in RATES]
+    pools = groups.select(F.explode(pool).alias("pool"), *RATES).groupBy("pool").agg(*merged)
+    points = {name: F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.1), F.lit(0.5))) for name in RATES}
+    pools = pools.select("pool", *[point.alias(name) for name, point in points.items()])
+    groups = groups.select("lang", "source", "n", pool[F.col("level")].alias("pool")).join(pools, "pool")
+    spreads = {name: F.ln(F.col(name)[1] / F.col(name)[0]) for name in RATES}
+    groups = checkpointed(groups.withColumns({f"spread_{name}": spread for name, spread in spreads.items()}))
+    average = groups.agg(*[(F.sum(F.col("n") * F.col(f"spread_{name}")) / F.sum("n")).alias(name) for name in RATES]).first()
+    limits = [
+        (F.col(name)[1] * F.exp(SPREADS * F.greatest(f"spread_{name}", F.lit(average[name]) / 2))).alias(f"max_{name}")
+        for name in RATES
     ]
-    limits = pools.select("pool", *points.values()).select("pool", *edges)
-    return groups.select("lang", "source", pool[F.col("level")].alias("pool")).join(limits, "pool").drop("pool")
+    return groups.select("lang", "source", *limits)
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
@@ -100,7 +118,7 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     limits = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
     own_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    usual = functools.reduce(Column.__and__, [F.expr(f"{share} <= max_{name}") for name, share in SHARES.items()])
+    usual = functools.reduce(Column.__and__, [certain(name) <= F.col(f"max_{name}") for name in RATES])
     judged = measured.join(limits, own_group).drop("_lang", "_source")
     return judged.withColumns({"base_failed": base_failed, "kept": ~base_failed & usual})
 
@@ -116,8 +134,8 @@ def judge_documents(docs: DataFrame, min_group: int = 200) -> DataFrame:
     measured = checkpointed(measure_documents(docs.select("doc_id", "lang", "source", "text")))
     return judge(measured, fences(measured, min_group)).select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"],
-        *[F.expr(share).alias(name) for name, share in SHARES.items()],
-        *[f"max_{name}" for name in SHARES],
+        *[smoothed(name).alias(name) for name in RATES],
+        *[f"max_{name}" for name in RATES],
     )
 
 

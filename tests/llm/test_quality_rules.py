@@ -48,11 +48,31 @@ def test_symbols_are_judged_by_the_habits_of_the_source(spark):
 
 
 def test_small_groups_share_their_languages_fence(spark):
-    rows = [(i, prose(i), "en", f"s{i}") for i in range(40)] + [(99, "## " * 5 + prose(99), None, None)]
+    rows = [(i, prose(i), "en", f"s{i}") for i in range(40)] + [(99, prose(99), None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     judged = quality_rules.judge_documents(docs, min_group=20)
     assert judged.where("kept").count() == 41
-    assert judged.select("max_symbol_share").distinct().count() <= 2
+    assert judged.select("max_symbol_rate").distinct().count() <= 2
+
+
+def test_equal_medians_with_other_spreads_give_other_limits(spark):
+    """Both sources have 12 symbols in 80 words at the median; only in ``mixed`` does the number vary."""
+    text = lambda i, n: " ".join(f"w{i + 100}n{k + 10}" + "#" * (k < n) for k in range(80))
+    rows = [(i, text(i, 12), "en", "even") for i in range(50)] + [(100 + i, text(i, 3 * i % 27), "en", "mixed") for i in range(54)]
+    rows += [(998, text(1, 75), "en", "even"), (999, text(2, 75), "en", "mixed")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = {row.doc_id: row for row in quality_rules.judge_documents(docs, min_group=20).collect()}
+    assert judged[999].max_symbol_rate > 2 * judged[998].max_symbol_rate
+    assert {i for i in judged if not judged[i].kept} == {998}
+
+
+def test_copies_do_not_narrow_the_fence(spark):
+    """Two thirds of a source are one text, which leaves no distance between its quantiles."""
+    varied = lambda i: " ".join(f"w{i + 100}n{k + 100}" for k in range(60 + 37 * i % 300))
+    rows = [(i, varied(i), "en", "news") for i in range(100)]
+    rows += [(200 + i, varied(7), "en", "blog") for i in range(40)] + [(300 + i, varied(i), "en", "blog") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert quality_rules.judge_documents(docs, min_group=20).where("not kept").isEmpty()
 
 
 def test_small_groups_do_not_set_their_own_fence(spark):
