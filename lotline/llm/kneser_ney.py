@@ -10,8 +10,8 @@ Scoring. Python workers map the arrays into memory and look up the distinct word
 batch in sorted order, so the pages that they touch are shared and read in sequence. In a work
 folder that isn't a file system of the workers, a shard is copied to local disk at first use.
 
-The model holds every pair of the corpus, frequent or not, and grows with it. The number of shards
-is ``spark.sql.shuffle.partitions``, which is to be set by the size of the data.
+The model holds every pair of the corpus, frequent or not, and grows with it. So does the number of
+shards: one task merges the pairs of ``SHARD_BYTES`` of text at most, on average.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ from lotline.sources.tables import read_table
 START, END = np.uint64(1 << 16), np.uint64(2 << 16)
 #: Pairs that a task gathers before it counts them.
 BLOCK = 1_500_000
+#: Bytes of text to a shard, unless there are more shuffle partitions than such shards.
+SHARD_BYTES = 64 << 20
 #: Leading bytes of a word's hash that are kept: enough to tell billions of words apart.
 WORD_BYTES = 6
 
@@ -188,7 +190,8 @@ class BigramModel:
 def train(texts: DataFrame) -> BigramModel:
     """Count all words and pairs of the column ``text``; null and empty texts are an end alone."""
     spark = texts.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / SHARD_BYTES))
     folder = unique_dir(spark, "bigrams")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,13 @@ Each source gets a budget of words. Budgets of at least the source's size are fi
 epochs first; what remains is filled from documents in random order, better documents tending to
 come first. The order follows Efraimidis and Spirakis: a document of weight w gets the key
 -ln(u) / w, u being uniform in (0, 1), and the documents with the least keys are taken until
-their words reach the budget. u comes from a hash of the document's id, so reruns agree.
+their words reach the budget. u comes from a hash of the document's id and text, so reruns agree.
 
 A source may hold a third of all documents, so its running total is not computed in one sorted
-group. Keys fall into ``BUCKETS`` bands; the words of each band are summed before the shuffle, and
-only the documents of the one band where the budget ends are put in order.
+group. Keys fall into bands of equal ratio, ``BANDS`` to a doubling; the words of each band are summed
+before the shuffle, and only the documents of the one band where the budget ends are put in order.
+A weight moves its documents to other bands but doesn't crowd them: of equally weighted documents,
+no band expects more than one in 1,900.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from lotline.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-BUCKETS = 4096
+BANDS = 512
 
 
 def text_weight() -> Column:
@@ -31,6 +33,11 @@ def text_weight() -> Column:
     return F.coalesce(F.greatest(F.lit(0.05), 1 - 4 * symbols / length), F.lit(0.05))
 
 
+def band(key: Column) -> Column:
+    """The band of a key; the hash that gives the key zero goes to the first one."""
+    return F.floor(F.log2(F.greatest(key, F.lit(2.0**-60))) * BANDS)
+
+
 def source_targets(sizes: DataFrame, weights: list[float], share: float, epochs: float) -> DataFrame:
     """``sizes`` (``source``, ``source_size``) with each source's ``target`` in words.
 
@@ -69,16 +76,16 @@ def mix_documents(
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. ``quality`` is a positive weight computed
     from its columns. Null and empty texts have size 0. A null source is a source of its own. Rows
-    that repeat a ``doc_id`` draw the same key and are taken one after the other. An empty table
+    that repeat both id and text draw the same key and are taken one after the other. An empty table
     gives no rows, and extra columns only occur inside ``doc``.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     sized = docs.select(
         F.struct(*(keep or docs.columns)).alias("doc"),
         F.col("source").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
         (-F.ln(uniform) / (text_weight() if quality is None else quality)).alias("key"),
-    ).withColumn("band", F.floor((1 - F.exp(-F.col("key"))) * BUCKETS))
+    ).withColumn("band", band(F.col("key")))
     sized = stored(sized, "mix-sizes")  # so that words are counted once
 
     bands = stored(sized.groupBy("source", "band").agg(F.sum("size").alias("words")), "mix-bands")

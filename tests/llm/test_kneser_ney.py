@@ -59,6 +59,14 @@ def test_scores_equal_the_formulas(trained):
         assert score[i] == pytest.approx(sum(math.log10(plain.chance(*pair)) for pair in zip(["<s>", *words], words)))
 
 
+def test_more_text_has_more_shards_and_the_same_scores(spark, trained, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "SHARD_BYTES", 50)
+    model = kneser_ney.train(spark.createDataFrame([(t,) for t in TEXTS], "text string"))
+    assert model.shards == math.ceil(sum(map(len, TEXTS)) / 50) > trained[0].shards
+    for one, other in zip(model.score(TEXTS), trained[0].score(TEXTS)):
+        assert list(one) == pytest.approx(list(other))
+
+
 @pytest.mark.parametrize("left", ["<s>", "a", "h", "never seen"])
 def test_chances_add_up_to_one(trained, left):
     plain = trained[1]

@@ -58,6 +58,21 @@ def test_better_documents_are_taken_first_and_reruns_agree(docs):
     assert sorted(mixed.collect()) == sorted(again.collect())
 
 
+@pytest.mark.parametrize("weight", [0.05, 1])
+def test_bands_stay_small_whatever_the_weight(spark, weight):
+    keys = spark.range(200_000).select((-F.ln(F.rand(1)) / weight).alias("key"))
+    assert keys.groupBy(mixing.band(F.col("key"))).count().agg(F.max("count")).first()[0] < 200
+
+
+def test_documents_without_an_id_draw_their_own_keys(spark):
+    """Half the words of 400 texts without an id are wanted, so about half the texts are taken."""
+    docs = spark.range(400).select(F.lit(None).cast("bigint").alias("doc_id"), F.concat(F.lit("word "), "id").alias("text"), F.lit("a").alias("source"))
+    mixed = mixing.mix_documents(docs, share=0.5)
+    assert mixed.agg(F.sum("copies")).first()[0] == 200
+    again = mixing.mix_documents(docs.repartition(5), keep=["text"], share=0.5)
+    assert sorted(r.doc.text for r in mixed.where("copies > 0").collect()) == sorted(r.doc.text for r in again.where("copies > 0").collect())
+
+
 def test_odd_rows(odd_docs):
     mixed = mixing.mix_documents(odd_docs)
     assert mixed.count() == odd_docs.count()
