@@ -9,9 +9,8 @@ repeating one title thousands of times is spread over many tasks.
 
 Seller names: two names of at least 8 code points are linked when their edit distance is at
 most 2. Two such names always share a string obtained from each by deleting at most two code
-points, so candidate pairs come from joining the names on those deletion variants; each
-candidate is then checked with Spark's ``levenshtein``, and the components come from
-``connected_components``.
+points. Most links follow from these deletion variants alone; where a variant still occurs in
+several components, its names are checked in pairs with Spark's ``levenshtein``.
 """
 
 from __future__ import annotations
@@ -134,20 +133,46 @@ def seller_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listed.unionByName(profiles).distinct().where(F.col("name") != PRIVATE_SELLER)
 
 
+def name_links(variants: DataFrame) -> DataFrame:
+    """Links (``src``, ``dst``) that follow from ``variants`` (``name``, ``variant``, ``lost`` characters) alone.
+
+    Names that one deletion each makes equal are two edits apart at most, so all of them link to the
+    first one. So does a name to what two deletions leave of it, if that is a name too.
+    """
+    close = variants.where("lost <= 1")
+    hubs = close.groupBy("variant").agg(F.min("name").alias("hub"))
+    whole = variants.where("lost = 0").select("variant")
+    to_hub = close.join(hubs, "variant").select(F.col("name").alias("src"), F.col("hub").alias("dst"))
+    to_rest = variants.where("lost = 2").join(whole, "variant").select(F.col("name").alias("src"), F.col("variant").alias("dst"))
+    return to_hub.unionByName(to_rest).where("src <> dst")
+
+
+def cluster_names(names: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of every distinct ``name``: the first name within reach by ``MAX_EDITS`` edits a step.
+
+    Names shorter than ``MIN_NAME_LENGTH`` stand alone. Numbered names share most of their variants and
+    link without being compared; only variants that still occur in several components are searched for
+    pairs.
+    """
+    lost = F.char_length("name") - F.char_length("variant")
+    long_names = names.where(F.char_length("name") >= MIN_NAME_LENGTH)
+    variants = checkpointed(deletion_variants(long_names).withColumn("lost", lost))
+    groups = checkpointed(connected_components(names.select(F.col("name").alias("id")), name_links(variants)))
+
+    placed = variants.select("name", "variant").join(groups.withColumnRenamed("id", "name"), "name")
+    shared = placed.groupBy("variant").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    placed = checkpointed(placed.join(shared.where("least <> most").select("variant"), "variant"))
+    apart = (F.col("a.component") < F.col("b.component")) & (F.levenshtein("a.name", "b.name", MAX_EDITS) >= 0)
+    pairs = placed.alias("a").join(placed.alias("b"), "variant").where(apart)
+    links = checkpointed(pairs.select(F.col("a.component").alias("src"), F.col("b.component").alias("dst")).distinct())
+    joined = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
+    joined = joined.select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    return groups.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component"))
+
+
 def dealer_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seller names from listings and dealer profiles resolved into entities by edit distance."""
-    names = seller_names(spark, tables_dir)
-    long_names = names.where(F.char_length("name") >= MIN_NAME_LENGTH)
-    variants = deletion_variants(long_names)
-    pairs = (
-        variants.alias("a")
-        .join(variants.alias("b"), "variant")
-        .where(F.col("a.name") < F.col("b.name"))
-        .select(F.col("a.name").alias("src"), F.col("b.name").alias("dst"))
-        .distinct()
-    )
-    edges = pairs.where(F.levenshtein("src", "dst", MAX_EDITS) >= 0)
-    labels = connected_components(names.select(F.col("name").alias("id")), edges)
+    labels = checkpointed(cluster_names(checkpointed(seller_names(spark, tables_dir))))
     sizes = labels.groupBy("component").agg(F.count("*").alias("cluster_size"))
     return labels.join(sizes, "component").select(
         F.col("id").alias("name"), F.col("component").alias("cluster_id"), "cluster_size"

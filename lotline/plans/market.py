@@ -178,15 +178,18 @@ def like_for_like_price_index(spark: SparkSession, tables_dir: str) -> DataFrame
 def comparable_listings(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` listings of the same year, brand and model that are closest to each one in mileage.
 
-    Listings of equal mileage are gathered first, ``k + 1`` of them at most. The nearest ones are then
-    among the ``k`` next lower and higher mileages, so no model's listings are compared in pairs.
+    Of the listings of equal mileage, only the first ``k + 1`` are shuffled and gathered, however many new
+    cars stand at zero. The nearest ones are then among the ``k`` next lower and higher mileages, so no
+    model's listings are compared in pairs, and one task orders a model's distinct mileages at most.
     """
     valid = priced_sightings(sightings(spark, tables_dir))
     states = pick_latest(valid, ["car_link"], ["fetched_at", "sighting_id"], ["car_name", "price", "mileage"])
     pieces = F.slice(F.split("car_name", " "), 1, 3)
     named = states.withColumn("model", pieces).where((F.size("model") == 3) & ~F.array_contains("model", ""))
-    links = F.array_sort(F.collect_list(F.struct(F.col("car_link").alias("link"), "price")))
-    at_mileage = named.groupBy("model", "mileage").agg(F.slice(links, 1, k + 1).alias("links"))
+    place = F.row_number().over(Window.partitionBy("model", "mileage").orderBy("car_link"))
+    firsts = named.withColumn("place", place).where(F.col("place") <= k + 1)
+    links = F.collect_list(F.struct(F.col("car_link").alias("link"), "price"))
+    at_mileage = firsts.groupBy("model", "mileage").agg(links.alias("links"))
     near = Window.partitionBy("model").orderBy("mileage").rowsBetween(-k, k)
     around = at_mileage.select("model", "mileage", F.collect_list(F.struct("mileage", "links")).over(near).alias("around"))
     pairs = named.select("car_link", "model", "mileage").join(around, ["model", "mileage"])

@@ -1,6 +1,7 @@
 """Clustering and approximate reports checked against brute force on the small tables."""
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -199,3 +200,23 @@ def test_approx_column_medians_rank_bound(spark, data_root, folder):
     for col in ["price", "mileage"]:
         values = [r[0] for r in con.sql(f"SELECT {col} FROM raw_car_data WHERE {col} IS NOT NULL").fetchall()]
         assert _rank_ok(values, row[col], 0.5)
+
+
+def test_name_clusters_match_all_pairs_of_edited_and_numbered_names(spark):
+    """Numbered names form one dense group; the others are made by up to two edits of random names."""
+    choose = random.Random(5)
+    names = {f"motors {i:04d}" for i in range(0, 3000, 41)} | {"short", "shirt"}
+    for _ in range(25):
+        name = "".join(choose.choices("abcdef", k=choose.randint(7, 12)))
+        for _ in range(choose.randint(1, 5)):
+            names.add(name)
+            for _ in range(choose.randint(1, 3)):
+                at = choose.randrange(len(name))
+                name = name[:at] + choose.choice(["", "x", name[at] + "y"]) + name[at + 1 :]
+    names = sorted(names)
+    long_names = [name for name in names if len(name) >= entities.MIN_NAME_LENGTH]
+    links = [(a, b) for i, a in enumerate(long_names) for b in long_names[:i] if edit_distance(a, b) <= 2]
+    expected = {name: least for name, (least, _) in components(names, links).items()}
+    found = entities.cluster_names(spark.createDataFrame([(name,) for name in names], "name string")).collect()
+    assert len(found) == len(names)
+    assert {row.id: row.component for row in found} == expected

@@ -125,3 +125,17 @@ def test_a_car_listed_again_is_one_vehicle(spark, tmp_path):
         ("a", 3, 40.0, 10, 7), ("a2", 1, 0.0, 4, 4), ("driven-back", 1, 41.0, 5, 5),
         ("elsewhere", 1, 11.0, 3, 3), ("too-late", 1, 72.0, 6, 6),
     ]
+
+
+def test_comparable_listings_among_many_of_one_mileage(spark, tmp_path):
+    """Twenty new cars without a mile on them, two driven ones, and one of another model."""
+    miles = {f"new{i:02d}": 0 for i in range(20)} | {"used": 30, "worn": 900}
+    records = [rec(i, link, "2020 Kia Soul", "Acme", "$9,000", 0, f"{n} mi.") for i, (link, n) in enumerate(miles.items())]
+    records.append(rec(99, "rio", "2020 Kia Rio", "Acme", "$9,000", 0))
+    spark.createDataFrame(records, LISTING_SIGHTINGS).write.parquet(str(tmp_path / "listing_sightings.parquet"))
+    expected = []
+    for link, n in miles.items():
+        nearest = sorted((abs(m - n), other, m - n) for other, m in miles.items() if other != link)[:5]
+        expected += [(link, rank + 1, other, diff) for rank, (_, other, diff) in enumerate(nearest)]
+    found = market.comparable_listings(spark, str(tmp_path))
+    assert rows(found, "car_link", "rank", "comparable_link", "mileage_diff") == sorted(expected, key=lambda row: [*map(str, row)])
