@@ -42,3 +42,12 @@ def test_one_record_a_file_with_its_errors(spark, tmp_path):
         (3, "v", "2019\r\n Kia", "", 1200, 7, []),
     ]
     assert sorted(row.page_id for row in spark.read.parquet(quarantine).collect()) == [1, 2]
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    """Made-up pages, more than 32 for each core: every task reads its share, and no core gets two tasks."""
+    cores = spark.sparkContext.defaultParallelism
+    save(spark, str(tmp_path / "pages"), [(i, "u", LISTING) for i in range(40 * cores)])
+    records = saved_page_records(spark, str(tmp_path / "pages"), str(tmp_path / "quarantine"))
+    assert records.count() == 40 * cores
+    assert len(records.inputFiles()) <= cores
