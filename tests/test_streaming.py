@@ -122,6 +122,16 @@ def test_incremental_refresh_matches_batch(spark, tmp_path):
     assert sorted(r["car_link"] for r in clean.collect()) == ["L1"]
 
 
+def test_daily_counts_of_a_replayed_batch_are_added_once(spark, tmp_path):
+    landing, out = str(tmp_path / "land"), str(tmp_path / "out")
+    for i in range(3):
+        land(spark, landing, i)
+        once = jobs.daily_counts(spark, landing, out).collect()
+    (tmp_path / "out/_checkpoint/commits/2").unlink()
+    (tmp_path / "out/_checkpoint/commits/.2.crc").unlink(missing_ok=True)
+    assert jobs.daily_counts(spark, landing, out).collect() == once
+
+
 def test_a_price_cut_in_a_late_file_raises_an_alert(spark, tmp_path):
     """Made-up arrivals: the second file landed late, so its record carries an older landing time."""
     landing, out = str(tmp_path / "land"), str(tmp_path / "out")
