@@ -8,21 +8,22 @@ changed a listing of its day.
 The table carries, per listing, the fetch time and id of the record its values came from, so a
 record that lands late replaces the values only if it is newer than what is stored, and the
 first-seen time of a listing the stream inserted can still move earlier. Listings of the
-initial table keep their first-seen time.
+initial table keep their first-seen time. A redelivered copy therefore changes nothing, and the stream
+needs no memory of all records: only invalid ones are compared with those set aside before.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from lotline.operators.sightings import is_valid, validation_errors, with_prices
 from lotline.plans.cleaning import clean_frame, day_filter, on_day
 from lotline.schemas import LISTING_SIGHTINGS, RAW_CAR_DATA, RAW_COLUMNS
 from lotline.sources.keyed import BUCKETS, KeyedTable
-from lotline.sources.storage import overwrite_table
-from lotline.streaming.common import read_batches, read_landing, run_until_caught_up, use_rocksdb_state, write_batch
+from lotline.sources.storage import overwrite_table, path_exists
+from lotline.streaming.common import read_batches, read_landing, run_until_caught_up, write_batch
 
 VALUES = ["car_name", "dealer", "price", "mileage"]
 #: The raw table with, per listing, the record its values came from, and whether it was there at first.
@@ -36,11 +37,19 @@ STATE = StructType(
 )
 
 
+def newest_records(records: DataFrame) -> DataFrame:
+    """Per listing, the values of its newest valid record and the least fetch time. Copies change nothing."""
+    newest = F.max(F.struct("fetched_at", "sighting_id", *VALUES)).alias("n")
+    return with_prices(records.where(is_valid())).groupBy("car_link").agg(newest, F.min("fetched_at").alias("first_fetch"))
+
+
 def merge_batch(table: DataFrame, records: DataFrame) -> DataFrame:
     """One merge step: the stored state table updated with a batch of valid records."""
-    batch = with_prices(records.where(is_valid()))
-    newest = F.max(F.struct("fetched_at", "sighting_id", *VALUES)).alias("n")
-    src = batch.groupBy("car_link").agg(newest, F.min("fetched_at").alias("first_fetch"))
+    return merge_newest(table, newest_records(records))
+
+
+def merge_newest(table: DataFrame, src: DataFrame) -> DataFrame:
+    """The stored state table updated with what ``newest_records`` found in a batch."""
     t = table.alias("t")
     s = src.alias("s")
     j = t.join(s, F.col("t.car_link") == F.col("s.car_link"), "full_outer")
@@ -88,7 +97,6 @@ def incremental_refresh(
     """
     out = out_dir.rstrip("/")
     clean, quarantine, checkpoint = f"{out}/clean", f"{out}/quarantine", f"{out}/_checkpoint"
-    use_rocksdb_state(spark)
     table = KeyedTable(spark, f"{out}/raw", STATE, "car_link", buckets)
 
     def refresh_clean(raw: DataFrame) -> None:
@@ -99,23 +107,33 @@ def incremental_refresh(
     if table.latest() is None:
         table.create(initial_state(initial_raw))
         refresh_clean(initial_raw)
-    stream = read_landing(spark, landing_dir, LISTING_SIGHTINGS, max_files).dropDuplicates(["sighting_id"])
+    stream = read_landing(spark, landing_dir, LISTING_SIGHTINGS, max_files)
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        labelled = batch.withColumn("errors", validation_errors()).where(F.size("errors") > 0)
+        before = quarantined(spark, out, batch_id).select(F.col("sighting_id").alias("known"))
+        copy = F.col("sighting_id").eqNullSafe(F.col("known"))
+        write_batch(labelled.dropDuplicates(["sighting_id"]).join(before, copy, "left_anti"), quarantine, batch_id)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        labelled = batch.withColumn("errors", validation_errors())
-        write_batch(labelled.where(F.size("errors") > 0), quarantine, batch_id)
-        version = table.merge(batch.where(is_valid()), merge_batch, batch_id + 1)
-        batch.unpersist()
-        changed = table.changes(version - 1, version, RAW_COLUMNS)
-        if not changed.where(on_day("before.ds", run_date) | on_day("after.ds", run_date)).isEmpty():
+        set_aside(batch, batch_id)
+        newest = newest_records(batch).persist()
+        version = table.merge(newest, merge_newest, batch_id + 1)
+        newest.unpersist()
+        if not table.changes(version - 1, version, RAW_COLUMNS, on_day("ds", run_date)).isEmpty():
             refresh_clean(table.read(version))
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
     return table.read().select(*RAW_COLUMNS)
 
 
-def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Records the refresh set aside, with their validation errors."""
-    schema = spark.createDataFrame([], LISTING_SIGHTINGS).withColumn("errors", F.array().cast("array<string>")).schema
-    return read_batches(spark, f"{out_dir.rstrip('/')}/quarantine", schema)
+def quarantined(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Records the refresh set aside, with their validation errors; of the batches ``before`` an id if given."""
+    schema = StructType([*LISTING_SIGHTINGS, StructField("errors", ArrayType(StringType()))])
+    root = f"{out_dir.rstrip('/')}/quarantine"
+    if before is None:
+        return read_batches(spark, root, schema)
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    batches = spark.read.schema(StructType([*schema, StructField("batch", LongType())])).parquet(root)
+    return batches.where(F.col("batch") < before).drop("batch")

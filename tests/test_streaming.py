@@ -132,6 +132,20 @@ def test_daily_counts_of_a_replayed_batch_are_added_once(spark, tmp_path):
     assert jobs.daily_counts(spark, landing, out).collect() == once
 
 
+def test_refresh_keeps_no_state_of_valid_records_and_sets_invalid_ones_aside_once(spark, tmp_path):
+    landing, out = str(tmp_path / "land"), str(tmp_path / "out")
+    raw = spark.createDataFrame([], RAW_CAR_DATA)
+    for i in range(3):
+        land(spark, landing, i)
+        land(spark, f"{landing}/again", i)
+        refresh.incremental_refresh(spark, landing, raw, out, run_date="2025-06-02", max_files=1)
+    assert sorted((r["sighting_id"], *r["errors"]) for r in refresh.quarantined(spark, out).collect()) == [
+        (5, "price"),
+        (8, "car_name"),
+    ]
+    assert not (tmp_path / "out/_checkpoint/state").exists()
+
+
 def test_a_price_cut_in_a_late_file_raises_an_alert(spark, tmp_path):
     """Made-up arrivals: the second file landed late, so its record carries an older landing time."""
     landing, out = str(tmp_path / "land"), str(tmp_path / "out")
