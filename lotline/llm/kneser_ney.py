@@ -85,7 +85,24 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]]))
-    return keys[first], order[first], np.add.reduceat(values[order], first, axis=0) if len(keys) else values
+    sums = np.empty((len(first), *values.shape[1:]), values.dtype)
+    # One column at a time, so that no second copy of all values is held.
+    for column in np.ndindex(values.shape[1:]):
+        sums[:, *column] = np.add.reduceat(values[:, *column][order], first) if len(keys) else 0
+    return keys[first], order[first], sums
+
+
+def word_sums(previous: np.ndarray, following: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sorted words of distinct pairs with the given ``counts``, and the ``WORD_SUMS`` of each."""
+    words = np.unique(np.concatenate([previous, following]))
+    sums = np.zeros((len(words), len(WORD_SUMS)), np.int64)
+    at = np.searchsorted(words, following)
+    np.add.at(sums[:, 0], at, counts)
+    sums[:, 1] = np.bincount(at, minlength=len(words))
+    at = np.searchsorted(words, previous)
+    for column, chosen in enumerate([counts == 1, counts == 2, counts > 2], start=2):
+        sums[:, column] = np.bincount(at[chosen], minlength=len(words))
+    return words, sums
 
 
 def cut(keys: np.ndarray, shards: int, *columns: np.ndarray) -> Iterator[dict]:
@@ -220,10 +237,8 @@ def train(texts: DataFrame) -> BigramModel:
         shard = frame["shard"].iloc[0]
         _write(folder, f"pair-values-{shard}", sums[:, None].astype(np.min_scalar_type(int(sums.max()))))
         _write(folder, f"pair-keys-{shard}", keys)
-        as_next = np.stack([sums, np.ones_like(sums), *[np.zeros_like(sums)] * 3], axis=1)
-        as_previous = np.stack([np.zeros_like(sums)] * 2 + [sums == 1, sums == 2, sums > 2], axis=1)
-        words, _, totals = sum_by_key(np.concatenate([following[one], previous[one]]), np.concatenate([as_next, as_previous]))
-        rows = pd.DataFrame(cut(words, shards, pack(words), totals.astype(np.int64)))
+        words, totals = word_sums(previous[one], following[one], sums)
+        rows = pd.DataFrame(cut(words, shards, pack(words), totals))
         frequencies = np.bincount(np.minimum(sums, 5), minlength=6)[1:5].tolist()
         return rows.assign(frequencies=[frequencies] + [None] * (len(rows) - 1))
 

@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from lotline.llm import kneser_ney
@@ -73,6 +75,20 @@ def test_chances_add_up_to_one(trained, left):
     assert sum(plain.chance(left, word) for word in [*plain.tokens, "unknown"]) == pytest.approx(1)
 
 
+def test_counting_words_takes_little_memory():
+    rng = np.random.default_rng(0)
+    previous, following = rng.integers(0, 50_000, (2, 500_000), dtype=np.uint64)
+    counts = rng.integers(1, 5, 500_000)
+    tracemalloc.start()
+    words, sums = kneser_ney.word_sums(previous, following, counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * len(previous)
+    first = previous == words[7]
+    wanted = [counts[following == words[7]].sum(), (following == words[7]).sum(), *(sum(first & (counts == n)) for n in (1, 2))]
+    assert sums[7].tolist() == [*wanted, sum(first & (counts > 2))]
+
+
 def test_discounts():
     n = [0, 50, 20, 9, 5]
     assert list(kneser_ney.discounts(*n[1:])) == pytest.approx(discount(n))
