@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from lotline.schemas import LISTING_SIGHTINGS, RAW_CAR_DATA
@@ -38,6 +39,16 @@ def all_records():
     return list(seen.values())
 
 
+def test_deduped_records_are_written_without_dictionaries(spark, tmp_path):
+    """Most values of a record differ. The setting holds for this job's files alone."""
+    land(spark, str(tmp_path / "land"), 0)
+    jobs.sighting_dedupe(spark, str(tmp_path / "land"), str(tmp_path / "out"))
+    files = [pq.ParquetFile(path).metadata for path in (tmp_path / "out" / "sightings").glob("*.parquet")]
+    columns = [file.row_group(0).column(i) for file in files if file.num_rows for i in range(file.num_columns)]
+    assert columns and not any(column.has_dictionary_page for column in columns)
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+
+
 def test_dedupe_across_restarts(spark, tmp_path):
     landing, out = str(tmp_path / "land"), str(tmp_path / "out")
     land(spark, landing, 0)
