@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotline.schemas import LISTING_SIGHTINGS, RAW_CAR_DATA
+from lotline.sources.keyed import KeyedTable
 from lotline.streaming import jobs, refresh
 
 T0 = dt.datetime(2025, 6, 2, 8)
@@ -183,3 +184,19 @@ def test_deal_alerts_do_not_depend_on_batches(spark, tmp_path):
             alerts = jobs.deal_alerts(spark, landing, raw, out)
         results.append(sorted((row.car_link, row.sighting_id, row.price, row.market_median) for row in alerts.collect()))
     assert results[0] == results[1] == [("L1", 2, 90, 100.0), ("L2", 5, 80, 100.0)]
+
+
+def test_deals_are_merged_as_one_row_a_listing(spark, tmp_path, monkeypatch):
+    """Made-up arrivals: two deals of L1 and one of L2 land together."""
+    merged, merge = [], KeyedTable.merge
+
+    def noted(table, source, *rest):
+        merged.append(sorted((row.car_link, row.sighting_id) for row in source.collect()))
+        return merge(table, source, *rest)
+
+    monkeypatch.setattr(KeyedTable, "merge", noted)
+    raw = spark.createDataFrame([("R", "2019 Kia Soul", "y", 100, 1, T0)], RAW_CAR_DATA)
+    records = [rec(2, "L1", "$60", 2), rec(1, "L1", "$70", 1), rec(3, "L2", "$80", 3), rec(4, "L2", "$95", 0)]
+    spark.createDataFrame(records, LISTING_SIGHTINGS).coalesce(1).write.parquet(str(tmp_path / "land"))
+    jobs.deal_alerts(spark, str(tmp_path / "land"), raw, str(tmp_path / "out"))
+    assert merged == [[("L1", 1), ("L2", 3)]]
