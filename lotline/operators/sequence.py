@@ -17,12 +17,25 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 
 
-def with_previous(df: DataFrame, keys: list[str], order: list[str], columns: list[str], slice_of: Column) -> DataFrame:
+def with_previous(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    columns: list[str],
+    slice_of: Column,
+    before: DataFrame | None = None,
+) -> DataFrame:
     """``df`` with ``has_prev`` and ``prev_<column>`` for each of ``columns``: the values of the row before
-    it in its key, by ``order``; null for a key's first row."""
+    it in its key, by ``order``; null for a key's first row.
+
+    ``before`` can give a key one row (``keys`` and ``columns``) that precedes all of its rows in ``df``. Such
+    rows are not returned, and join only the carrying from slice to slice."""
     sliced = df.withColumn(SLICE, slice_of)
     values = F.struct(*columns)
     lasts = sliced.groupBy(*keys, SLICE).agg(F.max(F.struct(*order, values.alias("_values")))["_values"].alias("_last"))
+    if before is not None:
+        # A null slice comes first, and the join below leaves it out.
+        lasts = lasts.unionByName(before.select(*keys, F.lit(None).alias(SLICE), values.alias("_last")))
     carried = F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_carried")
     near = F.lag(values).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
     joined = sliced.withColumn("_near", near).join(lasts.select(*keys, SLICE, carried), [*keys, SLICE])
