Write validated records in one pass instead of caching each batch

Symptom: stream_reject_quarantine cached every micro-batch with all its columns and went over it twice, once for the quarantine and once for the accepted records.
Evidence: over 2 million records it scanned cached records ten times, and building the cache made the writing stage of a micro-batch slower than removing duplicates and writing all records without it.
Fix: one write splits a micro-batch by validity. Only the rejected records are read back, to add their reasons in the quarantine, which is unchanged. Accepted records keep their columns but now lie in records/, partition accepted=true, instead of accepted/; accepted_records() reads them. Those accepted by an earlier release stay in accepted/.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1451 -> 1184 s, shuffle 5.61 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 1.96 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6029 -> 4319 s, shuffle 33.62 -> 33.62 GB, spill 0.00 -> 0.00 GB, read 33.90 -> 11.59 GB, longest task 76 -> 94 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1487 -> 1211 s, shuffle 5.56 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 1.92 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -50,9 +50,9 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:09d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, *partition_by: str) -> None:
     """Write one micro-batch's rows to its own folder; a replay overwrites the same folder."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_path(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from lotline.functions import car_brand, car_year
 from lotline.functions.columns import ntz_micros
@@ -25,6 +25,7 @@ from lotline.sources.storage import folder_names, path_exists, session_settings
 from lotline.streaming.common import (
     RECORD_FILES,
     as_ntz,
+    batch_path,
     event_time,
     read_batches,
     read_landing,
@@ -185,27 +186,43 @@ QUARANTINE_SCHEMA = (
 )
 
 
+#: With a file open for accepted and one for rejected records, a task needn't sort its records first.
+SPLIT_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
+
 def reject_quarantine(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
     """Validate records as they land: invalid ones go once to the quarantine with their reasons,
-    valid ones flow on to the accepted table."""
+    valid ones flow on to the accepted records.
+
+    One pass writes a micro-batch, split into accepted and rejected records, so it is never held in memory.
+    Only the rejected ones are read back, for the quarantine.
+    """
     use_rocksdb_state(spark)
-    quarantine, accepted, checkpoint = _paths(out_dir, "quarantine", "accepted", "_checkpoint")
+    quarantine, records, checkpoint = _paths(out_dir, "quarantine", "records", "_checkpoint")
     stream = read_landing(spark, landing_dir, LISTING_SIGHTINGS, max_files).dropDuplicates(["sighting_id"])
-    labelled = stream.withColumn("errors", validation_errors())
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        bad = batch.where(F.size("errors") > 0).select(
+        write_batch(batch, records, batch_id, "accepted")
+        rejected = read_batches(spark, f"{batch_path(records, batch_id)}/accepted=false", LISTING_SIGHTINGS)
+        bad = rejected.withColumn("errors", validation_errors()).select(
             "sighting_id", "car_link", "price_text", "mileage_text", "landed_at", "errors"
         )
         write_batch(bad, quarantine, batch_id)
-        write_batch(batch.where(F.size("errors") == 0).drop("errors"), accepted, batch_id)
-        batch.unpersist()
 
-    run_until_caught_up(labelled.writeStream.foreachBatch(route), checkpoint)
+    with session_settings(spark, SPLIT_FILES):
+        run_until_caught_up(stream.withColumn("accepted", is_valid()).writeStream.foreachBatch(route), checkpoint)
     return read_batches(spark, quarantine, _schema(spark, QUARANTINE_SCHEMA))
 
 
+def accepted_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The valid records that ``reject_quarantine`` let through, as they landed."""
+    (records,) = _paths(out_dir, "records")
+    if not path_exists(spark, records):
+        return spark.createDataFrame([], LISTING_SIGHTINGS)
+    split = StructType([*LISTING_SIGHTINGS, StructField("accepted", BooleanType())])
+    return spark.read.schema(split).parquet(records).where("accepted").select(*LISTING_SIGHTINGS.fieldNames())
+
+
 def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lotline.schemas import LISTING_SIGHTINGS, RAW_CAR_DATA
 from lotline.sources.keyed import KeyedTable
@@ -94,6 +95,28 @@ def test_reject_quarantine_once(spark, tmp_path):
     assert got == [(5, ("price",)), (8, ("car_name",))]
 
 
+def test_valid_records_flow_on_unchanged_and_are_written_in_one_pass(spark, tmp_path, monkeypatch):
+    """Made-up arrivals: a micro-batch with both kinds of records, then one without rejected ones, then a replay."""
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("a micro-batch was held for another pass"))
+    landing, out = str(tmp_path / "land"), str(tmp_path / "out")
+    assert jobs.accepted_records(spark, out).isEmpty()
+    odd = rec(9, None, None, 0, mileage="none", dealer=None)
+    files = [[*WAVES[2], odd], [rec(10, None, "$5", 1), rec(6, "L2", "$55", 5)]]
+    for i, records in enumerate(files):
+        spark.createDataFrame(records, LISTING_SIGHTINGS).coalesce(1).write.parquet(f"{landing}/{i}")
+        jobs.reject_quarantine(spark, landing, out)
+    (tmp_path / "out/_checkpoint/commits/1").unlink()
+    (tmp_path / "out/_checkpoint/commits/.1.crc").unlink(missing_ok=True)
+    rejected = jobs.reject_quarantine(spark, landing, out)
+    assert sorted((row.sighting_id, *row.errors) for row in rejected.collect()) == [
+        (8, "car_name"),
+        (9, "dealer", "price", "mileage"),
+    ]
+    accepted = jobs.accepted_records(spark, out)
+    assert accepted.columns == LISTING_SIGHTINGS.fieldNames()
+    assert sorted(map(tuple, accepted.collect())) == [WAVES[2][0], WAVES[2][1], files[1][0]]
+
+
 def test_daily_counts_update_late_days(spark, tmp_path):
     landing, out = str(tmp_path / "land"), str(tmp_path / "out")
     for i in range(3):
