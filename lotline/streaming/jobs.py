Return records accepted before the split of micro-batches too

Symptom: after an upgrade, accepted_records() left out the valid records that stream_reject_quarantine had written to accepted/ before it split micro-batches in records/.
Evidence: with two micro-batches in accepted/ and none in records/ it returned no rows.
Fix: it reads the micro-batches in accepted/ that come before the first one in records/, so one that was replayed counts once. accepted/ itself gets no new records, so whoever reads that folder directly should call accepted_records() instead.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1451 -> 1184 s, shuffle 5.61 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 1.96 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6029 -> 4319 s, shuffle 33.62 -> 33.62 GB, spill 0.00 -> 0.00 GB, read 33.90 -> 11.59 GB, longest task 76 -> 94 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1487 -> 1211 s, shuffle 5.56 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 1.92 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -215,12 +215,23 @@ def reject_quarantine(spark: SparkSession, landing_dir: str, out_dir: str, max_f
 
 
 def accepted_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The valid records that ``reject_quarantine`` let through, as they landed."""
-    (records,) = _paths(out_dir, "records")
-    if not path_exists(spark, records):
-        return spark.createDataFrame([], LISTING_SIGHTINGS)
-    split = StructType([*LISTING_SIGHTINGS, StructField("accepted", BooleanType())])
-    return spark.read.schema(split).parquet(records).where("accepted").select(*LISTING_SIGHTINGS.fieldNames())
+    """The valid records that ``reject_quarantine`` let through, as they landed.
+
+    Output folders that are older than the split in ``records`` hold their first micro-batches in ``accepted``.
+    One that was written there and then replayed counts once.
+    """
+    unsplit, records = _paths(out_dir, "accepted", "records")
+    columns, batches = LISTING_SIGHTINGS.fieldNames(), folder_names(spark, records)
+    found = spark.createDataFrame([], LISTING_SIGHTINGS)
+    if batches:
+        split = StructType([*LISTING_SIGHTINGS, StructField("accepted", BooleanType())])
+        found = spark.read.schema(split).parquet(records).where("accepted").select(*columns)
+    if path_exists(spark, unsplit):
+        first = spark.read.schema(StructType([*LISTING_SIGHTINGS, StructField("batch", LongType())])).parquet(unsplit)
+        if batches:
+            first = first.where(F.col("batch") < int(min(batches).removeprefix("batch=")))
+        found = first.select(*columns).unionByName(found)
+    return found
 
 
 def _schema(spark: SparkSession, ddl: str):

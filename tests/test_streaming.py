@@ -117,6 +117,23 @@ def test_valid_records_flow_on_unchanged_and_are_written_in_one_pass(spark, tmp_
     assert sorted(map(tuple, accepted.collect())) == [WAVES[2][0], WAVES[2][1], files[1][0]]
 
 
+def test_valid_records_from_before_the_split_are_kept(spark, tmp_path):
+    """Made-up arrivals: two micro-batches lie in the older folder, and the second one is replayed."""
+    landing, out = str(tmp_path / "land"), str(tmp_path / "out")
+    for i in range(2):
+        land(spark, landing, i)
+        jobs.reject_quarantine(spark, landing, out)
+    valid = sorted(map(tuple, jobs.accepted_records(spark, out).collect()))
+    assert [row[0] for row in valid] == [1, 2, 3, 4]
+    for i in range(2):
+        old = spark.read.schema(LISTING_SIGHTINGS).parquet(f"{out}/records/batch={i:09d}/accepted=true")
+        old.write.parquet(f"{tmp_path}/older/accepted/batch={i:09d}")
+    assert sorted(map(tuple, jobs.accepted_records(spark, f"{tmp_path}/older").collect())) == valid
+    (tmp_path / "older/records").mkdir()
+    (tmp_path / "out/records/batch=000000001").rename(tmp_path / "older/records/batch=000000001")
+    assert sorted(map(tuple, jobs.accepted_records(spark, f"{tmp_path}/older").collect())) == valid
+
+
 def test_daily_counts_update_late_days(spark, tmp_path):
     landing, out = str(tmp_path / "land"), str(tmp_path / "out")
     for i in range(3):
